@@ -92,8 +92,13 @@ def state_indexer(state: str = DEFAULT_SPEC.state, output: str = "stateIndex") -
 
 
 def state_encoder(index: str = "stateIndex", output: str = "stateVec") -> OneHotEncoder:
-    """k slots for k training states; the extra 'unseen' index becomes all zeros."""
-    return OneHotEncoder(inputCol=index, outputCol=output, dropLast=True, handleInvalid="keep")
+    """k slots for k training states; the indexer's extra 'unseen' index is the dropped last slot.
+
+    The indexer (``handleInvalid='keep'``) declares k + 1 categories, the last
+    one for unseen or null states, so dropping the last slot encodes those as
+    all zeros.
+    """
+    return OneHotEncoder(inputCol=index, outputCol=output, dropLast=True, handleInvalid="error")
 
 
 def option_feature_stages(spec: QuoteSpec = DEFAULT_SPEC, output: str = "features") -> list:
