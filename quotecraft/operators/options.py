@@ -87,6 +87,28 @@ def _classifier_for(kind: str, seed: int, num_trees: int):
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
+def fit_feature_stages(train: DataFrame, spec: QuoteSpec = DEFAULT_SPEC) -> PipelineModel:
+    """Fit the shared state dictionary and assembler on ``train``."""
+    return Pipeline(stages=option_feature_stages(spec)).fit(train)
+
+
+def labelled_features(
+    features: PipelineModel, train: DataFrame, levels: Levels, options: Sequence[str]
+) -> DataFrame:
+    """Assembled features with one class-index label column ``_label_<option>`` per option."""
+    return features.transform(train).select(
+        "features", *[label_index(o, levels.order[o]).alias(f"_label_{o}") for o in options]
+    )
+
+
+def fit_option_classifier(labelled: DataFrame, option: str, kind: str = "forest", seed: int = 12456, num_trees: int = 200):
+    """Fit one option's classifier on labelled features; predictions go to ``_cls``."""
+    est = _classifier_for(kind, seed, num_trees)
+    est.setLabelCol(f"_label_{option}").setFeaturesCol("features")
+    model = est.fit(labelled.where(F.col(f"_label_{option}").isNotNull()))
+    return model.setPredictionCol("_cls").setRawPredictionCol("").setProbabilityCol("")
+
+
 def fit_option_models(
     train: DataFrame,
     kind: str = "forest",
@@ -103,21 +125,13 @@ def fit_option_models(
     """
     options = list(options or spec.options)
     levels = learn_levels(train, options)
-    features = Pipeline(stages=option_feature_stages(spec)).fit(train)
-    labelled = features.transform(train).select(
-        "features", *[label_index(o, levels.order[o]).alias(f"_label_{o}") for o in options]
-    )
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    features = fit_feature_stages(train, spec)
+    labelled = labelled_features(features, train, levels, options).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-
-        def fit_one(o: str):
-            est = _classifier_for(kind, seed, num_trees)
-            est.setLabelCol(f"_label_{o}").setFeaturesCol("features")
-            model = est.fit(labelled.where(F.col(f"_label_{o}").isNotNull()))
-            return o, model.setPredictionCol("_cls").setRawPredictionCol("").setProbabilityCol("")
-
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = dict(pool.map(fit_one, options))
+            fitted = dict(
+                pool.map(lambda o: (o, fit_option_classifier(labelled, o, kind, seed, num_trees)), options)
+            )
     finally:
         labelled.unpersist()
     return OptionModels(features, {o: fitted[o] for o in options}, levels, spec)
