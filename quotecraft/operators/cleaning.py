@@ -45,16 +45,24 @@ CLEAN_HISTORY_COLUMNS = [
 ]
 
 
-def distinct_quotes(df: DataFrame, key: Iterable[str] = (KEY, ORDER)) -> DataFrame:
-    """Keep one row of each set of re-delivered copies.
+def distinct_quotes(
+    df: DataFrame, columns: Iterable[str] | None = None, key: Iterable[str] = (KEY, ORDER)
+) -> DataFrame:
+    """Keep one row of each set of re-delivered copies, with the key and ``columns``.
 
     The quote tables guarantee that rows equal in (customer_ID, shopping_pt)
-    are exact copies, so deduplicating on that key equals deduplicating on
-    every column. Keying on two columns lets Catalyst prune the columns a job
-    does not read, and the aggregate behind it combines copies map-side, so a
-    record delivered very many times never lands on one task.
+    are exact copies, so the distinct rows of any projection that keeps the
+    key are the distinct records. Projecting first lets the scan read only
+    the columns a job needs; the distinct is a hash aggregate that combines
+    copies map-side, so a record delivered very many times never lands on one
+    task. On a stream the state only needs the key, so copies are dropped by
+    key there.
     """
-    return df.dropDuplicates(list(key))
+    key = list(key)
+    cols = list(dict.fromkeys([*key, *columns])) if columns is not None else list(df.columns)
+    if df.isStreaming:
+        return df.dropDuplicates(key).select(*cols)
+    return df.select(*cols).distinct()
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -102,7 +110,7 @@ def fill_mode(df: DataFrame, column: str, fit_on: DataFrame | None = None) -> Da
 
 def car_value_mode(history: DataFrame, column: str = "car_value") -> int | None:
     """Mode of the coded car value over a raw history's distinct rows."""
-    coded = distinct_quotes(history.select(KEY, ORDER, column)).select(ordinal_code(column).alias(column))
+    coded = distinct_quotes(history, [column]).select(ordinal_code(column).alias(column))
     return mode_value(coded, column)
 
 
@@ -117,11 +125,11 @@ def clean_history(
     anything missing or invalid takes ``car_value_fill``; unused columns are
     dropped. risk_factor is left as it is, nulls included.
     """
-    df = distinct_quotes(history)
+    kept = [c for c in history.columns if c not in set(drop)]
+    df = distinct_quotes(history, kept)
     df = fill_previous_policy(df)
     df = encode_ordinal(df, "car_value")
-    df = fill_value(df, "car_value", car_value_fill)
-    return df.drop(*drop)
+    return fill_value(df, "car_value", car_value_fill)
 
 
 def clean_histories(train: DataFrame, test: DataFrame, car_value_fill: int | None = None) -> DataFrame:

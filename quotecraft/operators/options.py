@@ -45,6 +45,7 @@ def random_forest(seed: int = 12456, num_trees: int = 200) -> RandomForestClassi
         subsamplingRate=1.0,
         bootstrap=True,
         checkpointInterval=10,
+        maxMemoryInMB=512,
         **TREE_SETTINGS,
     )
 

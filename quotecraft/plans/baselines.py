@@ -13,7 +13,7 @@ from quotecraft.spec import KEY, OPTIONS, ORDER
 
 def first_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option: share of customers whose first-quote level equals their last-quote level."""
-    per = last_and_first(distinct_history(spark, data_dir, "train"))
+    per = last_and_first(distinct_history(spark, data_dir, "train", [*OPTIONS, "cost"]))
     flat = per.select(
         *[F.col(f"first.{o}").alias(f"first_{o}") for o in OPTIONS],
         *[F.col(f"last.{o}").alias(o) for o in OPTIONS],
@@ -42,7 +42,7 @@ pc AS (
 
 def previous_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option: how often the quote just before the last already had the bought level."""
-    hist = distinct_history(spark, data_dir, "train")
+    hist = distinct_history(spark, data_dir, "train", list(OPTIONS))
     w = Window.partitionBy(KEY).orderBy(F.desc(ORDER))
     ranked = hist.select(KEY, *OPTIONS, F.row_number().over(w).alias("_rn")).where(F.col("_rn") <= 2)
     pairs = ranked.groupBy(KEY).agg(
@@ -65,7 +65,7 @@ pc AS (
 
 def first_quote_cost_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and RMSE of the first quoted cost against the bought cost, over customers."""
-    per = last_and_first(distinct_history(spark, data_dir, "train"), ("cost",))
+    per = last_and_first(distinct_history(spark, data_dir, "train", ["cost"]), ("cost",))
     errors = regression_errors(per.select(F.col("last.cost").alias("y"), F.col("first.cost").alias("p")), "y", "p")
     return errors.select(F.col("n").cast("long").alias("n"), "mae", "rmse")
 

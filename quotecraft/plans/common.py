@@ -18,14 +18,19 @@ from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS, ORDER
 DATASETS = ("train", "test")
 
 
-def distinct_history(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
-    """Raw history of ``dataset`` with re-delivered copies removed."""
-    return distinct_quotes(read_quotes(spark, data_dir, dataset))
+def distinct_history(
+    spark: SparkSession, data_dir: str, dataset: str = "train", columns: list[str] | None = None
+) -> DataFrame:
+    """Raw history of ``dataset`` with re-delivered copies removed.
+
+    With ``columns`` only the key and those columns are read.
+    """
+    return distinct_quotes(read_quotes(spark, data_dir, dataset), columns)
 
 
 def distinct_profiles(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
-    """Customer table of ``dataset`` with exact copies removed."""
-    return read_profiles(spark, data_dir, dataset).dropDuplicates([KEY])
+    """Customer table of ``dataset`` with exact copies removed (equal keys are exact copies)."""
+    return read_profiles(spark, data_dir, dataset).distinct()
 
 
 def cleaned_histories(spark: SparkSession, data_dir: str, car_value_fill: int | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def merge_option_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     The stand-in table of the i-th option holds each test customer's level of
     that option at quote position i.
     """
-    hist = distinct_history(spark, data_dir, "test")
+    hist = distinct_history(spark, data_dir, "test", list(OPTIONS))
     frames = {
         o: hist.where(F.col(ORDER) == F.lit(i)).select(KEY, F.col(o).alias("prediction"))
         for i, o in enumerate(OPTIONS, 1)

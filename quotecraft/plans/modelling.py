@@ -19,6 +19,7 @@ from quotecraft.operators.options import OptionModels, fit_option_models
 from quotecraft.operators.sampling import train_valid_split
 from quotecraft.plans.common import cleaned_train_history, distinct_history, distinct_profiles
 from quotecraft.operators.history import customer_table
+from quotecraft.session import work_dir
 from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS
 
 SPEC = DEFAULT_SPEC
@@ -66,7 +67,7 @@ def option_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training customers whose counts leave out the bought quote, risk class imputed."""
     history = cleaned_train_history(spark, data_dir)
-    imputer = fit_class_imputer(distinct_history(spark, data_dir, "train"))
+    imputer = fit_class_imputer(distinct_history(spark, data_dir, "train", ["homeowner", "married_couple", "age_oldest", "group_size", "risk_factor"]))
     imputed = imputer.impute(history, flag=None)
     return customer_table(imputed, SPEC, include_last=False)
 
@@ -90,13 +91,21 @@ def quote_options_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted_options(models, test).select(KEY, *OPTIONS)
 
 
-def quote_table(models: OptionModels, customers: DataFrame, cost_fit_on: DataFrame | None = None) -> DataFrame:
+def quote_table(
+    models: OptionModels, customers: DataFrame, stage_dir: str, cost_fit_on: DataFrame | None = None
+) -> DataFrame:
     """Predicted options, then cost from the predicted options (as categories) and the attributes.
 
     The cost model is fitted on ``cost_fit_on`` (its own options and cost) or,
-    when not given, on the quoted rows with their predicted options.
+    when not given, on the quoted rows with their predicted options. The
+    predicted options are written to ``stage_dir`` once and read back, so the
+    forests score each customer once although the cost fit and the pricing
+    both read the predictions.
     """
-    quoted = _predicted_options(models, customers)
+    spark = customers.sparkSession
+    path = f"{stage_dir}/predicted_options"
+    _predicted_options(models, customers).write.mode("overwrite").parquet(path)
+    quoted = spark.read.parquet(path)
     cost_model = fit_cost_model(quoted if cost_fit_on is None else cost_fit_on, SPEC, categorical=OPTIONS)
     priced = predict_cost(quoted, cost_model, output="_quoted_cost")
     return priced.select(KEY, *OPTIONS, F.col("_quoted_cost").alias("cost"))
@@ -107,14 +116,13 @@ def quote_options_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The quotation is also saved as one CSV file with a header below the shared folder.
     """
-    from quotecraft.session import work_dir
     from quotecraft.sources.text import write_csv
 
     test = distinct_profiles(spark, data_dir, "test")
     models = fit_option_models(test, "forest", SPEC, num_trees=NUM_TREES)
-    quotation = quote_table(models, test)
     out = work_dir(spark, "quotation")
-    write_csv(quotation, out, single_file=True)
+    quotation = quote_table(models, test, out)
+    write_csv(quotation, f"{out}/quotation_csv", single_file=True)
     return quotation
 
 
@@ -123,4 +131,4 @@ def quote_with_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     train = distinct_profiles(spark, data_dir, "train")
     models = fit_option_models(train, "forest", SPEC, num_trees=NUM_TREES)
     test = distinct_profiles(spark, data_dir, "test").drop(*OPTIONS, "cost")
-    return quote_table(models, test, cost_fit_on=train)
+    return quote_table(models, test, work_dir(spark, "trained_quotation"), cost_fit_on=train)

@@ -50,7 +50,7 @@ FROM customers"""
 def aggregate_option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (dataset, customer): how many distinct quotes carried each declared option level."""
     parts = [
-        option_counts(distinct_history(spark, data_dir, ds).select(KEY, ORDER, *OPTION_LEVELS)).select(
+        option_counts(distinct_history(spark, data_dir, ds, list(OPTION_LEVELS))).select(
             F.lit(ds).alias("dataset"), "*"
         )
         for ds in ("train", "test")
@@ -68,7 +68,7 @@ FROM (SELECT DISTINCT * FROM quotes_test) GROUP BY customer_ID"""
 
 def expand_option_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct training quote with one 0/1 column per declared option level."""
-    return expand_indicators(distinct_history(spark, data_dir, "train"))
+    return expand_indicators(distinct_history(spark, data_dir, "train", list(OPTION_LEVELS)))
 
 
 EXPAND_OPTION_INDICATORS_SQL = f"""
@@ -93,7 +93,7 @@ SUMMED_COLUMNS = (
 
 def sum_history_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: number of distinct quotes and the sum of every numeric quote column."""
-    return sum_by_key(distinct_history(spark, data_dir, "train"), KEY, SUMMED_COLUMNS)
+    return sum_by_key(distinct_history(spark, data_dir, "train", list(SUMMED_COLUMNS)), KEY, SUMMED_COLUMNS)
 
 
 SUM_HISTORY_BY_CUSTOMER_SQL = f"""
@@ -105,7 +105,7 @@ FROM (SELECT DISTINCT * FROM quotes_train) GROUP BY customer_ID"""
 def encode_car_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw car value text with its code (1..9 for exactly 'a'..'i') and distinct-row count."""
     rows = [
-        distinct_history(spark, data_dir, ds).select(KEY, ORDER, "car_value").select("car_value")
+        distinct_history(spark, data_dir, ds, ["car_value"]).select("car_value")
         for ds in ("train", "test")
     ]
     both = rows[0].unionByName(rows[1])
@@ -125,7 +125,7 @@ def car_value_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per history: the most frequent valid car value code and how many rows it fills."""
     parts = []
     for ds in ("train", "test"):
-        coded = distinct_history(spark, data_dir, ds).select(KEY, ORDER, "car_value").select(
+        coded = distinct_history(spark, data_dir, ds, ["car_value"]).select(
             ordinal_code("car_value").alias("code")
         )
         per_code = coded.groupBy("code").agg(F.count(F.lit(1)).alias("n"))

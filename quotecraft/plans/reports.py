@@ -90,7 +90,7 @@ def history_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     """Customers per number of distinct quotes in their history, for both histories."""
     parts = []
     for ds in ("train", "test"):
-        per_customer = distinct_history(spark, data_dir, ds).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_quotes"))
+        per_customer = distinct_history(spark, data_dir, ds, []).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_quotes"))
         parts.append(
             per_customer.groupBy("n_quotes")
             .agg(F.count(F.lit(1)).alias("customers"))
@@ -109,7 +109,7 @@ SELECT dataset, n_quotes, count(*) AS customers FROM (
 
 def quote_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct quotes per weekday and hour of the recorded ``HH:MM`` time."""
-    df = distinct_history(spark, data_dir, "train").select("day", hour_of_time("time").alias("hour"))
+    df = distinct_history(spark, data_dir, "train", ["day", "time"]).select("day", hour_of_time("time").alias("hour"))
     return df.where(F.col("hour").isNotNull()).groupBy("day", "hour").agg(F.count(F.lit(1)).alias("quotes"))
 
 
@@ -125,7 +125,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lag = seconds_between("quoted_at", "received_at")
     micros = F.unix_micros("received_at") - F.unix_micros("quoted_at")
     return (
-        distinct_history(spark, data_dir, "train")
+        distinct_history(spark, data_dir, "train", ["state", "quoted_at", "received_at"])
         .groupBy("state")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -149,7 +149,7 @@ def office_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     office is combined map-side and never gathered on one task.
     """
     return (
-        distinct_history(spark, data_dir, "train")
+        distinct_history(spark, data_dir, "train", ["state", "location"])
         .where(F.col("location").isNotNull())
         .groupBy("state", "location")
         .agg(F.count(F.lit(1)).alias("quotes"), F.count_distinct(KEY).alias("customers"))
@@ -174,7 +174,7 @@ def approx_cost_quantiles_by_state(spark: SparkSession, data_dir: str, accuracy:
     """10th, 50th and 90th percentile of quoted cost per state from one bounded-memory sketch."""
     q = F.percentile_approx("cost", [0.1, 0.5, 0.9], accuracy)
     return (
-        distinct_history(spark, data_dir, "train")
+        distinct_history(spark, data_dir, "train", ["state", "cost"])
         .where(F.col("cost").isNotNull())
         .groupBy("state")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -193,7 +193,7 @@ def approx_cost_quantiles_by_state(spark: SparkSession, data_dir: str, accuracy:
 
 def _last(spark: SparkSession, data_dir: str, dataset: str = "train", extra: tuple[str, ...] = ()) -> DataFrame:
     cols = ["state", *COMBO, "cost", *extra]
-    return last_quotes(distinct_history(spark, data_dir, dataset), cols)
+    return last_quotes(distinct_history(spark, data_dir, dataset, cols), cols)
 
 
 def _level_shares(last: DataFrame, by: list[str]) -> DataFrame:
@@ -301,7 +301,7 @@ SELECT rank, {sql.OPTS}, customers, share FROM r WHERE rank <= 20"""
 
 def state_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state of the last quote: customers, quotes, quotes per customer, cost and home ownership."""
-    hist = distinct_history(spark, data_dir, "train")
+    hist = distinct_history(spark, data_dir, "train", ["state", "cost", "homeowner"])
     per_customer = hist.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.max_by(F.struct("state", "cost", "homeowner"), F.col(ORDER)).alias("last"),
@@ -419,7 +419,7 @@ def _with_previous(hist: DataFrame) -> DataFrame:
 
 def customer_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: quotes, first/last/min/max cost, combinations tried, changes and time span."""
-    seq = _with_previous(distinct_history(spark, data_dir, "train"))
+    seq = _with_previous(distinct_history(spark, data_dir, "train", [*COMBO, "cost", "quoted_at"]))
     changed = F.col("has_prev") & ~F.coalesce(
         F.struct(*[F.col(o) for o in COMBO]).eqNullSafe(F.struct(*[F.col(f"prev_{o}") for o in COMBO])), F.lit(False)
     )
@@ -452,7 +452,7 @@ FROM p GROUP BY customer_ID"""
 
 def option_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option: consecutive quote pairs, pairs whose level changed, and the change rate."""
-    seq = _with_previous(distinct_history(spark, data_dir, "train")).where("has_prev")
+    seq = _with_previous(distinct_history(spark, data_dir, "train", [*COMBO, "cost", "quoted_at"])).where("has_prev")
     agg = seq.agg(
         F.count(F.lit(1)).alias("pairs"),
         *[F.count_if(~F.col(o).eqNullSafe(F.col(f"prev_{o}"))).alias(f"ch_{o}") for o in COMBO],
@@ -476,7 +476,7 @@ FROM s GROUP BY option"""
 
 def cost_by_shopping_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per position in the history: quotes, mean cost and the share already equal to the final combination."""
-    hist = distinct_history(spark, data_dir, "train")
+    hist = distinct_history(spark, data_dir, "train", [*COMBO, "cost"])
     w = Window.partitionBy(KEY)
     combo = F.struct(*[F.col(o) for o in COMBO])
     with_final = hist.select(
