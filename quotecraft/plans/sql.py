@@ -23,29 +23,30 @@ ATTRS = (
 
 # Both histories, distinct rows, cleaned as the run book says; the car_value
 # gaps take the mode of the training history.
-CLEAN = f"""
+CLEAN_TEMPLATE = """
 coded AS (
-  SELECT 'train' AS dataset, *, {CODE} AS code FROM (SELECT DISTINCT * FROM quotes_train)
+  SELECT 'train' AS dataset, *, {code} AS code FROM (SELECT DISTINCT * FROM quotes_train)
   UNION ALL
-  SELECT 'test' AS dataset, *, {CODE} AS code FROM (SELECT DISTINCT * FROM quotes_test)
-),
-car_mode AS (
-  SELECT code FROM coded WHERE dataset = 'train' AND code IS NOT NULL
-  GROUP BY code ORDER BY count(*) DESC, code LIMIT 1
+  SELECT 'test' AS dataset, *, {code} AS code FROM (SELECT DISTINCT * FROM quotes_test)
 ),
+car_mode AS ({car_mode}),
 clean AS (
   SELECT dataset, customer_ID, shopping_pt, state, group_size, homeowner, car_age,
          CAST(coalesce(code, (SELECT code FROM car_mode)) AS INTEGER) AS car_value,
          risk_factor, age_oldest, age_youngest, married_couple,
          CAST(coalesce(C_previous, 0) AS INTEGER) AS C_previous,
          CAST(coalesce(duration_previous, 0) AS INTEGER) AS duration_previous,
-         {OPTS}, cost
+         {opts}, cost
   FROM coded
 )"""
+TRAIN_MODE = (
+    "SELECT code FROM coded WHERE dataset = 'train' AND code IS NOT NULL GROUP BY code ORDER BY count(*) DESC, code LIMIT 1"
+)
+CLEAN = CLEAN_TEMPLATE.format(code=CODE, opts=OPTS, car_mode=TRAIN_MODE)
+CLEAN_FILL_5 = CLEAN_TEMPLATE.format(code=CODE, opts=OPTS, car_mode="SELECT 5 AS code")
 
 # Customer rows of both cleaned histories: last quote's values, counts over all quotes.
-CUSTOMERS = f"""
-{CLEAN},
+CUSTOMERS_BODY = f"""
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY dataset, customer_ID ORDER BY shopping_pt DESC) AS rn FROM clean
 ),
@@ -61,6 +62,8 @@ customers AS (
   FROM ranked r JOIN counts c ON r.dataset = c.dataset AND r.customer_ID = c.customer_ID
   WHERE r.rn = 1
 )"""
+CUSTOMERS = f"{CLEAN},{CUSTOMERS_BODY}"
+CUSTOMERS_FILL_5 = f"{CLEAN_FILL_5},{CUSTOMERS_BODY}"
 
 # The last quote of each distinct training customer.
 LAST_TRAIN = """
