@@ -40,13 +40,22 @@ def merge_predictions(frames: Mapping[str, DataFrame], key: str, value: str = "p
     """
     names = list(frames)
     tagged = [
-        f.select(F.col(key), F.lit(name).alias("_target"), F.col(value).alias("_value")) for name, f in frames.items()
+        f.select(F.col(key), F.lit(name).alias("target"), F.col(value).alias("value")) for name, f in frames.items()
     ]
     stacked = tagged[0]
     for t in tagged[1:]:
         stacked = stacked.unionByName(t)
+    return merge_stacked_predictions(stacked, key, names)
+
+
+def merge_stacked_predictions(stacked: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Predictions held as (key, target, value) rows, one column per target name.
+
+    This is the long form of several prediction tables; grouping it by key is
+    one shuffle with map-side combining.
+    """
     return stacked.groupBy(key).agg(
-        *[F.max(F.when(F.col("_target") == F.lit(n), F.col("_value"))).alias(n) for n in names]
+        *[F.max(F.when(F.col("target") == F.lit(n), F.col("value"))).alias(n) for n in names]
     )
 
 

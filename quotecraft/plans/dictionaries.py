@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotecraft.operators.features import option_feature_stages, state_dictionary, state_encoder, state_indexer
-from quotecraft.operators.relational import attach_predictions, merge_predictions
+from quotecraft.operators.relational import attach_predictions, merge_stacked_predictions
 from quotecraft.operators.sampling import split_assignment
 from quotecraft.plans import sql
 from quotecraft.plans.common import distinct_history, distinct_profiles
@@ -93,11 +93,16 @@ def merge_option_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     that option at quote position i.
     """
     hist = distinct_history(spark, data_dir, "test", list(OPTIONS))
-    frames = {
-        o: hist.where(F.col(ORDER) == F.lit(i)).select(KEY, F.col(o).alias("prediction"))
-        for i, o in enumerate(OPTIONS, 1)
-    }
-    return merge_predictions(frames, KEY)
+    # The seven stand-in tables in long form from one scan: the option named by
+    # the quote's position, and its level there.
+    names = F.array(*[F.lit(o) for o in OPTIONS])
+    levels = F.array(*[F.col(o) for o in OPTIONS])
+    stacked = hist.where(F.col(ORDER).between(1, len(OPTIONS))).select(
+        KEY,
+        F.element_at(names, F.col(ORDER)).alias("target"),
+        F.element_at(levels, F.col(ORDER)).alias("value"),
+    )
+    return merge_stacked_predictions(stacked, KEY, OPTIONS)
 
 
 MERGE_OPTION_PREDICTIONS_SQL = f"""

@@ -71,3 +71,12 @@ def test_feature_vectors_in_documented_order(spark, sf01):
         slots = [0.0] * len(states)
         slots[states[w[33]]] = 1.0
         assert list(f[33:]) == slots
+
+
+def test_merging_separate_tables_keeps_keys_from_either_side(spark):
+    from quotecraft.operators.relational import merge_predictions
+
+    a = spark.createDataFrame([(1, 0), (2, 1)], "customer_ID long, prediction int")
+    b = spark.createDataFrame([(2, 3), (3, 4)], "customer_ID long, prediction int")
+    rows = {r["customer_ID"]: (r["A"], r["B"]) for r in merge_predictions({"A": a, "B": b}, "customer_ID").collect()}
+    assert rows == {1: (0, None), 2: (1, 3), 3: (None, 4)}
