@@ -1,6 +1,6 @@
 """Cleaning of raw quote histories: copies, zero fills, ordinal coding, mode fill.
 
-These are the run book's manual spreadsheet steps, expressed as DataFrame
+Steps that are often done by hand in a spreadsheet, expressed as DataFrame
 transformations so they run distributed on any size of history.
 """
 
@@ -119,7 +119,7 @@ def clean_history(
     car_value_fill: int | None,
     drop: Iterable[str] = UNUSED_HISTORY_COLUMNS,
 ) -> DataFrame:
-    """Run book cleaning of one raw history.
+    """Standard cleaning of one raw history.
 
     Distinct rows; previous-policy gaps become 0; car_value is coded 1..9 and
     anything missing or invalid takes ``car_value_fill``; unused columns are
@@ -135,8 +135,8 @@ def clean_history(
 def clean_histories(train: DataFrame, test: DataFrame, car_value_fill: int | None = None) -> DataFrame:
     """Both histories cleaned with the training mode, tagged by ``dataset``.
 
-    ``car_value_fill`` defaults to the mode of the training history, the
-    value the run book fixes at 5.
+    ``car_value_fill`` defaults to the mode of the training history (5 on
+    typical data).
     """
     fill = car_value_mode(train) if car_value_fill is None else car_value_fill
     parts = [

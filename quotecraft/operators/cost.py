@@ -4,7 +4,7 @@ The fit uses Spark ML's normal-equation solver: executors aggregate the
 Gram matrix of the predictors in one pass and the driver solves a system of
 about twenty unknowns, so the fit scales with the rows without iterating.
 Options enter either as plain numbers or as categories (one indicator per
-level but the least frequent), the two encodings the quotation scripts mix.
+level but the least frequent); both encodings are in use for quoting.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ class CostModel:
     """A fitted cost model together with the encoding of its predictors."""
 
     terms: list[str]
-    model: LinearRegressionModel
+    model: LinearRegressionModel | None
     levels: Levels | None
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
@@ -84,7 +84,7 @@ def fit_cost_model(
     numeric = tuple(c for c in spec.cost_predictors if c not in cat)
     levels = learn_levels(train, cat) if cat else None
     terms = design_terms(levels, cat, numeric)
-    proto = CostModel(terms, None, levels, cat, numeric)  # type: ignore[arg-type]
+    proto = CostModel(terms, None, levels, cat, numeric)
     rows = train.select(F.col(label).cast("double").alias("label"), *proto.design())
     lr = LinearRegression(
         featuresCol="features",
@@ -102,17 +102,19 @@ def fit_cost_model(
 def predict_cost(df: DataFrame, model: CostModel, output: str = "predicted") -> DataFrame:
     """Score ``df`` with a fitted cost model; every row is kept."""
     design = model.design()
-    scored = model.model.transform(
-        _assemble(df.select("*", *[c.alias(f"__x{i}") for i, c in enumerate(design)]), [f"__x{i}" for i in range(len(design))])
-    )
-    return scored.withColumnRenamed("prediction", output).drop("features", *[f"__x{i}" for i in range(len(design))])
+    names = [f"__x{i}" for i in range(len(design))]
+    assembled = _assemble(df.select("*", *[c.alias(n) for c, n in zip(design, names)]), names)
+    scored = model.model.transform(assembled)
+    return scored.withColumnRenamed("prediction", output).drop("features", *names)
 
 
-def formula_features(df: DataFrame, model_or_levels: Levels | None, spec: QuoteSpec = DEFAULT_SPEC, categorical: Sequence[str] = ()) -> DataFrame:
-    """(key, label, features array) as the cost formula encodes them."""
+def formula_features(
+    df: DataFrame, levels: Levels | None, spec: QuoteSpec = DEFAULT_SPEC, categorical: Sequence[str] = ()
+) -> DataFrame:
+    """(key, label, features array) as the cost formula encodes them; ``levels`` codes ``categorical``."""
     cat = tuple(c for c in spec.options if c in categorical)
     numeric = tuple(c for c in spec.cost_predictors if c not in cat)
-    proto = CostModel(design_terms(model_or_levels, cat, numeric), None, model_or_levels, cat, numeric)  # type: ignore[arg-type]
+    proto = CostModel(design_terms(levels, cat, numeric), None, levels, cat, numeric)
     return df.select(
         spec.key,
         F.col(spec.cost).cast("double").alias("label"),

@@ -34,8 +34,9 @@ def holdout_accuracy(customers: DataFrame, kind: str, num_trees: int = NUM_TREES
     """Per option: n, accuracy and error rate on the holdout part of the key split.
 
     Models are fitted on the training part; with ``refit=True`` they are
-    fitted on the holdout part itself and scored in-sample, as the original
-    scripts did when reporting accuracy.
+    fitted on the holdout part itself and scored in-sample, which measures
+    fit rather than prediction and is kept for comparison with figures
+    computed that way.
     """
     train, holdout = train_valid_split(customers)
     models = fit_option_models(holdout if refit else train, kind, SPEC, num_trees=num_trees)
@@ -53,7 +54,7 @@ def validate_option_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_sample_option_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forests fitted on the 30% part and scored on that same part: the originally reported figure."""
+    """Forests fitted on the 30% part and scored on that same part: an in-sample accuracy figure."""
     return holdout_accuracy(distinct_profiles(spark, data_dir, "train"), "forest", refit=True)
 
 

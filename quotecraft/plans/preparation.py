@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecraft.functions.columns import is_valid_ordinal, ordinal_code
-from quotecraft.operators.cleaning import distinct_quotes
-from quotecraft.operators.history import customer_table, expand_indicators, option_counts, sum_by_key
+from quotecraft.functions.columns import ordinal_code
+from quotecraft.operators.history import expand_indicators, option_counts, sum_by_key
 from quotecraft.plans import sql
 from quotecraft.plans.common import cleaned_histories, customer_tables, distinct_history
 from quotecraft.sources.tables import read_quotes
-from quotecraft.spec import DEFAULT_SPEC, KEY, ORDER, OPTION_LEVELS
+from quotecraft.spec import KEY, ORDER, OPTION_LEVELS
 
 
 def clean_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run book cleaning of both histories: distinct rows, zero fills, coded car value, mode fill."""
+    """Standard cleaning of both histories: distinct rows, zero fills, coded car value, mode fill."""
     return cleaned_histories(spark, data_dir)
 
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that states what the jobs return.
+"""Shared fragments of the SQL statements of what the jobs return.
 
 The SQL runs on DuckDB over views named like the tables. It is written for
 clarity, not speed, and serves as an independent statement of each job's
@@ -21,7 +21,7 @@ ATTRS = (
     "married_couple, C_previous, duration_previous"
 )
 
-# Both histories, distinct rows, cleaned as the run book says; the car_value
+# Both histories, distinct rows, cleaned: zero fills, coded car value; the car_value
 # gaps take the mode of the training history.
 CLEAN_TEMPLATE = """
 coded AS (

@@ -48,13 +48,13 @@ ATTRIBUTES: tuple[str, ...] = (
 RISK_PREDICTORS: tuple[str, ...] = ("homeowner", "married_couple", "age_oldest", "group_size")
 RISK_TARGET = "risk_factor"
 
-# Columns the run book drops from a cleaned history.
+# Columns dropped from a cleaned history: not used by the models.
 UNUSED_HISTORY_COLUMNS: tuple[str, ...] = ("location", "day", "time", "quoted_at", "received_at")
 
 # Columns filled with 0 where the customer had no previous policy.
 PREVIOUS_POLICY_COLUMNS: tuple[str, ...] = ("C_previous", "duration_previous")
 
-# Seed and weights of the customer split, as the reference scripts set them.
+# Seed and training share of the 70/30 customer split.
 SPLIT_SEED = 12456
 SPLIT_TRAIN_SHARE = 0.7
 

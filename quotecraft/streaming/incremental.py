@@ -154,8 +154,8 @@ def refresh_customer_table(
 ) -> DataFrame:
     """Apply ``records`` in ``batches`` received_at batches, skipping done ones; return the table.
 
-    ``car_value_fill`` is the value for missing or invalid car values (the
-    run book fixes it at 5). ``stop_after`` ends the run after that many newly
+    ``car_value_fill`` is the value for missing or invalid car values (5, the
+    usual mode, by default). ``stop_after`` ends the run after that many newly
     applied batches, as a stop would.
     """
     applied = 0

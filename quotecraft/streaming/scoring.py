@@ -1,6 +1,6 @@
 """Re-quote customers on the stream whenever a new quote of theirs arrives.
 
-Arriving records are cleaned as the run book says (previous-policy gaps to 0,
+Arriving records are cleaned as in batch (previous-policy gaps to 0,
 car value coded and filled), copies are dropped with streaming
 deduplication, and a stateful aggregation keeps each customer's row: the
 latest quote's attributes and the option-level counts over all quotes. Every
