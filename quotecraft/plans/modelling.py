@@ -38,9 +38,22 @@ def holdout_accuracy(customers: DataFrame, kind: str, num_trees: int = NUM_TREES
     fit rather than prediction and is kept for comparison with figures
     computed that way.
     """
+    return validate_options(customers, kind, num_trees, refit)[2]
+
+
+def validate_options(
+    customers: DataFrame, kind: str = "tree", num_trees: int = NUM_TREES, refit: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split customers by key, predict every option on both parts and report holdout accuracy.
+
+    Returns (training-part predictions, holdout predictions, report). With
+    ``refit=True`` the models are fitted on the holdout part, as an in-sample
+    measurement.
+    """
     train, holdout = train_valid_split(customers)
     models = fit_option_models(holdout if refit else train, kind, SPEC, num_trees=num_trees)
-    return accuracy_report(models.predict(holdout), _pairs())
+    train_pred, valid_pred = models.predict(train), models.predict(holdout)
+    return train_pred, valid_pred, accuracy_report(valid_pred, _pairs())
 
 
 def validate_option_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +146,31 @@ def quote_with_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     models = fit_option_models(train, "forest", SPEC, num_trees=NUM_TREES)
     test = distinct_profiles(spark, data_dir, "test").drop(*OPTIONS, "cost")
     return quote_table(models, test, work_dir(spark, "trained_quotation"), cost_fit_on=train)
+
+
+def option_forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per option, the importance of each feature in the forest fitted on all training customers.
+
+    Features are the eleven numbers, the 22 option-level counts and one slot
+    per training state (named ``state=<value>``); each option's importances
+    add up to 1. It shows what drives each option's prediction.
+    """
+    from pyspark.sql import types as T
+
+    train = distinct_profiles(spark, data_dir, "train")
+    models = fit_option_models(train, "forest", SPEC, num_trees=NUM_TREES)
+    states = models.features.stages[0].labelsArray[0]
+    names = [*SPEC.option_features, *[f"state={s}" for s in states]]
+    rows = []
+    for o, model in models.classifiers.items():
+        imp = model.featureImportances.toArray()
+        rows += [(o, i, n, float(v)) for i, (n, v) in enumerate(zip(names, imp))]
+    schema = T.StructType(
+        [
+            T.StructField("option", T.StringType()),
+            T.StructField("position", T.IntegerType()),
+            T.StructField("feature", T.StringType()),
+            T.StructField("importance", T.DoubleType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)

@@ -495,3 +495,43 @@ f AS (SELECT *, arg_max(({sql.OPTS}), shopping_pt) OVER (PARTITION BY customer_I
 SELECT shopping_pt, count(*) AS quotes, avg(cost) AS avg_cost,
   avg(CASE WHEN ({sql.OPTS}) IS NOT DISTINCT FROM fin THEN 1.0 ELSE 0.0 END) AS final_share
 FROM f GROUP BY shopping_pt"""
+
+
+def cost_by_option_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bought cost by option level: customers, mean, lowest and highest last-quote cost per declared level.
+
+    One aggregate of conditional counts and cost statistics over the last
+    quotes, unpivoted to one row per (option, level); a level nobody bought
+    has 0 customers and null costs.
+    """
+    last = _last(spark, data_dir)
+    names = [(o, v) for o, levels in OPTION_LEVELS.items() for v in levels]
+    aggs = []
+    for o, v in names:
+        hit = F.col(o) == F.lit(v)
+        aggs += [
+            F.count_if(hit).alias(f"n_{o}_{v}"),
+            F.avg(F.when(hit, F.col("cost"))).alias(f"avg_{o}_{v}"),
+            F.min(F.when(hit, F.col("cost"))).alias(f"min_{o}_{v}"),
+            F.max(F.when(hit, F.col("cost"))).alias(f"max_{o}_{v}"),
+        ]
+    wide = last.agg(*aggs)
+    fields = [
+        x
+        for o, v in names
+        for x in (F.lit(o), F.lit(v), F.col(f"n_{o}_{v}"), F.col(f"avg_{o}_{v}"), F.col(f"min_{o}_{v}"), F.col(f"max_{o}_{v}"))
+    ]
+    return wide.select(
+        F.stack(F.lit(len(names)), *fields).alias("option", "level", "customers", "avg_cost", "min_cost", "max_cost")
+    )
+
+
+COST_BY_OPTION_LEVEL_SQL = f"""
+WITH {sql.LAST_TRAIN},
+lv(option, level) AS (VALUES {_levels_values_sql()}),
+s AS (UNPIVOT (SELECT cost, {sql.OPTS} FROM last) ON {sql.OPTS} INTO NAME option VALUE level),
+c AS (SELECT option, level, count(*) AS customers, avg(cost) AS avg_cost, min(cost) AS min_cost, max(cost) AS max_cost
+      FROM s GROUP BY ALL)
+SELECT lv.option, CAST(lv.level AS INTEGER) AS level, CAST(coalesce(c.customers, 0) AS BIGINT) AS customers,
+  c.avg_cost, c.min_cost, c.max_cost
+FROM lv LEFT JOIN c ON c.option = lv.option AND c.level = lv.level"""

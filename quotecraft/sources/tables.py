@@ -105,3 +105,11 @@ def read_quotes(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 def read_profiles(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """Cleaned customer table of ``dataset`` ('train' or 'test')."""
     return read_table(spark, data_dir, f"profiles_{dataset}")
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], columns: list[str] | str) -> DataFrame:
+    """A small table from in-memory tuples, such as a typed-in lookup of a few rows.
+
+    ``columns`` is a list of names or a DDL schema string.
+    """
+    return spark.createDataFrame(rows, columns)

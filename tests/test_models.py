@@ -123,3 +123,17 @@ def test_cost_model_with_single_level_option_still_fits(spark):
     model = fit_cost_model(df, categorical=OPTIONS)
     assert not any(t.startswith("B_") for t in model.terms)
     assert len(count_columns()) == 22
+
+
+def test_feature_importances_add_up_per_option(spark, sf001):
+    rows = modelling.option_forest_feature_importance(spark, sf001).collect()
+    states = distinct_profiles(spark, sf001, "train").select("state").distinct().count()
+    by_option = {}
+    for r in rows:
+        assert r["importance"] >= 0
+        by_option.setdefault(r["option"], []).append(r)
+    assert set(by_option) == set(OPTIONS)
+    for o, rs in by_option.items():
+        assert len(rs) == 33 + states
+        assert sum(r["importance"] for r in rs) == pytest.approx(1.0, abs=1e-9)
+        assert [r["position"] for r in sorted(rs, key=lambda r: r["position"])] == list(range(33 + states))

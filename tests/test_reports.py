@@ -62,3 +62,11 @@ def test_approx_quantiles_within_rank_error(spark, sf01):
             hi = n - xs[::-1].index(v)
             # some rank among the equal values lies within the allowed error
             assert min(abs(k - p * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cost_by_option_level_matches_sql(spark, folder):
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/{folder}"
+    assert_same(rep.cost_by_option_level(spark, d), d, rep.COST_BY_OPTION_LEVEL_SQL)
