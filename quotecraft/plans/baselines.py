@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quotecraft.operators.metrics import accuracy_report, regression_errors
+from quotecraft.operators.sequences import previous_values
 from quotecraft.plans.common import distinct_history, last_and_first
 from quotecraft.spec import KEY, OPTIONS, ORDER
 
@@ -41,16 +41,20 @@ pc AS (
 
 
 def previous_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per option: how often the quote just before the last already had the bought level."""
+    """Per option: how often the quote just before the last already had the bought level.
+
+    Each quote carries its predecessor's levels (range-partitioned sequence
+    operator); a partial aggregate per customer then keeps the last quote.
+    """
     hist = distinct_history(spark, data_dir, "train", list(OPTIONS))
-    w = Window.partitionBy(KEY).orderBy(F.desc(ORDER))
-    ranked = hist.select(KEY, *OPTIONS, F.row_number().over(w).alias("_rn")).where(F.col("_rn") <= 2)
-    pairs = ranked.groupBy(KEY).agg(
-        *[F.max(F.when(F.col("_rn") == 1, F.col(o))).alias(o) for o in OPTIONS],
-        *[F.max(F.when(F.col("_rn") == 2, F.col(o))).alias(f"prev_{o}") for o in OPTIONS],
-        F.count(F.lit(1)).alias("_k"),
+    seq = previous_values(hist, KEY, ORDER, OPTIONS)
+    last = seq.groupBy(KEY).agg(
+        F.max_by(F.struct("has_prev", *OPTIONS, *[f"prev_{o}" for o in OPTIONS]), F.col(ORDER)).alias("last")
+    )
+    pairs = last.where("last.has_prev").select(
+        *[F.col(f"last.{o}").alias(o) for o in OPTIONS], *[F.col(f"last.prev_{o}").alias(f"prev_{o}") for o in OPTIONS]
     )
-    return accuracy_report(pairs.where(F.col("_k") == 2), {o: (o, f"prev_{o}") for o in OPTIONS})
+    return accuracy_report(pairs, {o: (o, f"prev_{o}") for o in OPTIONS})
 
 
 PREVIOUS_QUOTE_ACCURACY_SQL = f"""

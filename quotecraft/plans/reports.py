@@ -4,17 +4,19 @@ Most reports look at a customer's last quote, the bought policy in a
 finished history. The last quote comes from one ``groupBy`` per customer with
 ``max_by``; per-state and per-level summaries then aggregate the (much
 smaller) customer rows. Sequences along a history (changes between quotes,
-closeness to the final choice) use windows partitioned by customer.
+closeness to the final choice) use a range-partitioned sequence operator and
+partial aggregates, never a window that holds one customer's rows in a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotecraft.functions.columns import hour_of_time, is_declared_level, seconds_between
 from quotecraft.operators.history import last_quotes
+from quotecraft.operators.sequences import previous_values
 from quotecraft.plans import sql
 from quotecraft.plans.common import distinct_history
 from quotecraft.sources.tables import QUOTE_SCHEMA, read_quotes
@@ -403,38 +405,35 @@ SELECT *, customers / sum(customers) OVER (PARTITION BY age_band, homeowner) AS
 # ------------------------------------------------------- sequence reports
 
 
-def _with_previous(hist: DataFrame) -> DataFrame:
-    """Each distinct quote with the previous quote's options (by position, gaps allowed)."""
-    w = Window.partitionBy(KEY).orderBy(ORDER)
-    return hist.select(
-        KEY,
-        ORDER,
-        "cost",
-        "quoted_at",
-        *COMBO,
-        *[F.lag(o).over(w).alias(f"prev_{o}") for o in COMBO],
-        F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"),
-    )
+def _changed(prefix: str = "prev_") -> Column:
+    """True for a row whose combination differs from the previous quote's."""
+    now = F.struct(*[F.col(o) for o in COMBO])
+    before = F.struct(*[F.col(f"{prefix}{o}").alias(o) for o in COMBO])
+    return F.col("has_prev") & ~now.eqNullSafe(before)
 
 
 def customer_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: quotes, first/last/min/max cost, combinations tried, changes and time span."""
-    seq = _with_previous(distinct_history(spark, data_dir, "train", [*COMBO, "cost", "quoted_at"]))
-    changed = F.col("has_prev") & ~F.coalesce(
-        F.struct(*[F.col(o) for o in COMBO]).eqNullSafe(F.struct(*[F.col(f"prev_{o}") for o in COMBO])), F.lit(False)
-    )
-    # Partitioned by customer already, so ranking within (customer, combination) only sorts.
-    first_of_combo = F.row_number().over(Window.partitionBy(KEY, *COMBO).orderBy(ORDER)) == 1
-    return seq.withColumn("_new_combo", first_of_combo).groupBy(KEY).agg(
+    """Per customer: quotes, first/last/min/max cost, combinations tried, changes and time span.
+
+    Changes between consecutive quotes come from the range-partitioned
+    sequence operator, the rest from partial aggregates per customer, so a
+    customer with a very long history is never gathered on one task.
+    """
+    hist = distinct_history(spark, data_dir, "train", [*COMBO, "cost", "quoted_at"])
+    seq = previous_values(hist, KEY, ORDER, COMBO)
+    per = seq.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.min_by("cost", ORDER).alias("first_cost"),
         F.max_by("cost", ORDER).alias("last_cost"),
         F.min("cost").alias("min_cost"),
         F.max("cost").alias("max_cost"),
-        F.count_if("_new_combo").alias("n_combinations"),
-        F.count_if(changed).alias("n_changes"),
+        F.count_if(_changed()).alias("n_changes"),
         seconds_between(F.min("quoted_at"), F.max("quoted_at")).alias("span_seconds"),
     )
+    combos = hist.select(KEY, *COMBO).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("n_combinations"))
+    return per.join(combos, KEY).select(
+        KEY, "n_quotes", "first_cost", "last_cost", "min_cost", "max_cost", "n_combinations", "n_changes", "span_seconds"
+    )
 
 
 CUSTOMER_HISTORY_SUMMARY_SQL = f"""
@@ -452,7 +451,8 @@ FROM p GROUP BY customer_ID"""
 
 def option_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option: consecutive quote pairs, pairs whose level changed, and the change rate."""
-    seq = _with_previous(distinct_history(spark, data_dir, "train", [*COMBO, "cost", "quoted_at"])).where("has_prev")
+    hist = distinct_history(spark, data_dir, "train", COMBO)
+    seq = previous_values(hist, KEY, ORDER, COMBO).where("has_prev")
     agg = seq.agg(
         F.count(F.lit(1)).alias("pairs"),
         *[F.count_if(~F.col(o).eqNullSafe(F.col(f"prev_{o}"))).alias(f"ch_{o}") for o in COMBO],
@@ -475,13 +475,16 @@ FROM s GROUP BY option"""
 
 
 def cost_by_shopping_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per position in the history: quotes, mean cost and the share already equal to the final combination."""
+    """Per position in the history: quotes, mean cost and the share already equal to the final combination.
+
+    The final combination is a partial aggregate per customer joined back to
+    the quotes; adaptive execution splits the join's partition of a customer
+    with a very long history.
+    """
     hist = distinct_history(spark, data_dir, "train", [*COMBO, "cost"])
-    w = Window.partitionBy(KEY)
     combo = F.struct(*[F.col(o) for o in COMBO])
-    with_final = hist.select(
-        ORDER, "cost", combo.alias("combo"), F.max_by(combo, F.col(ORDER)).over(w).alias("final")
-    )
+    final = hist.groupBy(KEY).agg(F.max_by(combo, F.col(ORDER)).alias("final"))
+    with_final = hist.join(final, KEY).select(ORDER, "cost", combo.alias("combo"), "final")
     return with_final.groupBy(ORDER).agg(
         F.count(F.lit(1)).alias("quotes"),
         F.avg("cost").alias("avg_cost"),
