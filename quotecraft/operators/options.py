@@ -50,6 +50,19 @@ def random_forest(seed: int = 12456, num_trees: int = 200) -> RandomForestClassi
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows evenly over ``spark.sql.shuffle.partitions`` tasks before scoring.
+
+    Evaluating seven 200-tree forests costs far more per row than reading
+    the row, while adaptive execution sizes partitions by bytes: a small
+    customer table would otherwise be coalesced into a single scoring task.
+    An explicit partition count is kept as given. Fitting does not spread:
+    growing trees merges per-partition split statistics, so extra partitions
+    only add merge work.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def label_index(column: str, levels: Sequence[int]) -> Column:
     """0-based position of the column's value among ``levels``; null when absent."""
     pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(column))
@@ -72,7 +85,7 @@ class OptionModels:
 
     def predict(self, df: DataFrame, prefix: str = "pred_") -> DataFrame:
         """Append ``<prefix><option>`` with each option's predicted level; every row is kept."""
-        scored = self.features.transform(df)
+        scored = self.features.transform(spread(df))
         for o, model in self.classifiers.items():
             scored = model.transform(scored).withColumn(f"{prefix}{o}", decode("_cls", self.levels.order[o])).drop(
                 "_cls"
