@@ -3,13 +3,18 @@
 Each micro-batch writes the rows it changed into its own folder,
 ``batch_id=<n>``, replacing that folder if the batch is run again after a
 stop, so a replayed batch never adds rows twice. The current table is the
-newest row per key across the log (merge on read). Writes touch only the
-changed keys, so a micro-batch costs what it changed, not the size of the
-table.
+newest row per key (merge on read). Writes touch only the changed keys, so a
+micro-batch costs what it changed, not the size of the table.
+
+Every so often the log is compacted: the current table as of batch ``n`` is
+written once to ``_base/upto=<n>``. Readers start from the newest base and
+merge only the batches after it; ``batch_id`` is a partition column, so the
+older folders are pruned from the scan without being listed as data.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+BASE = "_base"
 
 
 def write_changes(df: DataFrame, log_dir: str, batch_id: int) -> None:
@@ -25,15 +31,61 @@ def write_changes(df: DataFrame, log_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log_dir}/{BATCH}={batch_id}")
 
 
+def _bases(spark: SparkSession, log_dir: str) -> list[int]:
+    """Batch ids covered by the compacted bases written so far."""
+    try:
+        files = spark.read.parquet(f"{log_dir}/{BASE}").inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))})
+
+
 def read_current(
-    spark: SparkSession, log_dir: str, keys: Sequence[str], schema: T.StructType
+    spark: SparkSession,
+    log_dir: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    before: int | None = None,
 ) -> DataFrame:
-    """The newest row per key across the change log (empty when nothing was written yet)."""
+    """The newest row per key, over the batches below ``before`` (all when None)."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    bases = [b for b in _bases(spark, log_dir) if before is None or b < before]
+    start = bases[-1] if bases else None
+    parts = []
+    if start is not None:
+        base = spark.read.schema(schema).parquet(f"{log_dir}/{BASE}/upto={start}")
+        parts.append(base.select(*schema.fieldNames(), F.lit(start).cast("long").alias(BATCH)))
     try:
         log = spark.read.schema(full).parquet(log_dir)
+        if start is not None:
+            log = log.where(F.col(BATCH) > F.lit(start))
+        if before is not None:
+            log = log.where(F.col(BATCH) < F.lit(before))
+        parts.append(log)
     except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, log_dir: str, keys: Sequence[str], schema: T.StructType, upto: int) -> None:
+    """Write the table as of batch ``upto`` as a base that later reads start from."""
+    current = read_current(spark, log_dir, keys, schema, before=upto + 1)
+    current.write.mode("overwrite").parquet(f"{log_dir}/{BASE}/upto={upto}")
+
+
+def upsert_sink(log_dir: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 10):
+    """A ``foreachBatch`` function storing each micro-batch's changed rows and compacting periodically."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch.select(*schema.fieldNames()), log_dir, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(batch.sparkSession, log_dir, keys, schema, batch_id)
+
+    return sink

@@ -30,7 +30,7 @@ from quotecraft.operators.cleaning import clean_history
 from quotecraft.operators.history import customer_table
 from quotecraft.sources.tables import QUOTE_SCHEMA
 from quotecraft.spec import DEFAULT_SPEC, KEY, ORDER, QuoteSpec
-from quotecraft.streaming.changelog import BATCH, read_current, write_changes
+from quotecraft.streaming.changelog import BATCH, compact, read_current, write_changes
 
 SPEC = DEFAULT_SPEC
 
@@ -83,7 +83,13 @@ def customer_schema(spark: SparkSession, spec: QuoteSpec = SPEC) -> T.StructType
 
 
 def apply_batch(
-    spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int, car_value_fill: int, spec: QuoteSpec = SPEC
+    spark: SparkSession,
+    batch: DataFrame,
+    state_dir: str,
+    batch_id: int,
+    car_value_fill: int,
+    spec: QuoteSpec = SPEC,
+    compact_every: int = 10,
 ) -> bool:
     """Merge one batch into the stored table; False when the batch was already done."""
     done = f"{state_dir}/done/{BATCH}={batch_id}"
@@ -107,20 +113,11 @@ def apply_batch(
     delta = customer_table(new, spec)
     touched = delta.select(KEY)
     # On a replay the batch's own earlier output is ignored: only earlier batches are merged.
-    try:
-        previous = (
-            spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-            .parquet(table_dir)
-            .where(F.col(BATCH) < F.lit(batch_id))
-            .groupBy(KEY)
-            .agg(F.max_by(F.struct(*[c for c in schema.fieldNames() if c != KEY]), F.col(BATCH)).alias("_v"))
-            .select(KEY, *[F.col(f"_v.{c}").alias(c) for c in schema.fieldNames() if c != KEY])
-            .join(touched, KEY, "left_semi")
-        )
-    except AnalysisException:
-        previous = spark.createDataFrame([], schema)
+    previous = read_current(spark, table_dir, [KEY], schema, before=batch_id).join(touched, KEY, "left_semi")
     merged = merge_customers(previous, delta, spec)
     write_changes(merged, table_dir, batch_id)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        compact(spark, table_dir, [KEY], schema, batch_id)
     spark.createDataFrame([("done",)], "value string").write.mode("overwrite").text(done)
     return True
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotecraft.operators.history import level_count_aggs
 from quotecraft.sources.tables import QUOTE_SCHEMA
 from quotecraft.spec import KEY, OPTION_LEVELS, OPTIONS, ORDER, count_columns
-from quotecraft.streaming.changelog import read_current, write_changes
+from quotecraft.streaming.changelog import read_current, upsert_sink
 
 LATE_SECONDS = 86400
 
@@ -73,13 +73,6 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------- per-customer tables
 
 
-def _upsert_sink(log_dir: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, log_dir, batch_id)
-
-    return sink
-
-
 def start_latest_quote(
     spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -91,7 +84,7 @@ def start_latest_quote(
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert_sink(log_dir))
+        .foreachBatch(upsert_sink(log_dir, [KEY], QUOTE_SCHEMA))
     )
     return _trigger(writer, available_now).start()
 
@@ -134,7 +127,7 @@ def start_option_counts(
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert_sink(log_dir))
+        .foreachBatch(upsert_sink(log_dir, [KEY], OPTION_COUNTS_SCHEMA))
     )
     return _trigger(writer, available_now).start()
 
@@ -190,7 +183,7 @@ def start_hourly_by_state(
     count_writer = (
         counted.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
-        .foreachBatch(_upsert_sink(log_dir))
+        .foreachBatch(upsert_sink(log_dir, ["state", "window_start"], HOURLY_SCHEMA))
     )
     return [_trigger(count_writer, available_now).start(), _trigger(late_writer, available_now).start()]
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotecraft.operators.cleaning import clean_history
 from quotecraft.operators.history import customer_table
 from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS
-from quotecraft.streaming.changelog import read_current, write_changes
+from quotecraft.streaming.changelog import read_current, upsert_sink
 from quotecraft.streaming.jobs import quote_stream
 
 QUOTE_OUTPUT_SCHEMA = T.StructType(
@@ -45,8 +45,10 @@ def start_scoring(
     """Maintain each customer's row from the stream and re-quote the customers of every micro-batch."""
     customers = customer_table(clean_history(quote_stream(spark, landing_dir), car_value_fill), DEFAULT_SPEC)
 
+    store = upsert_sink(log_dir, [KEY], QUOTE_OUTPUT_SCHEMA)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(score(batch).select(*QUOTE_OUTPUT_SCHEMA.fieldNames()), log_dir, batch_id)
+        store(score(batch), batch_id)
 
     writer = (
         customers.writeStream.outputMode("update")
