@@ -13,6 +13,7 @@ from quotecraft.operators.features import learn_levels
 from quotecraft.operators.history import customer_table
 from quotecraft.operators.metrics import regression_errors
 from quotecraft.operators.sampling import train_valid_split
+from quotecraft.plans import sql
 from quotecraft.plans.common import cleaned_train_history, distinct_profiles
 from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS
 
@@ -105,3 +106,88 @@ def predict_latest_quote_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = latest_quote_customers(spark, data_dir).withColumn("in_training", in_training(KEY))
     model = fit_linear_cost(customers.where("in_training"), SPEC)
     return predict_cost(customers, model).select(KEY, "in_training", "cost", "predicted")
+
+
+_NUM = SPEC.cost_predictors
+_X = "[1.0, " + ", ".join(f"CAST({c} AS DOUBLE)" for c in _NUM) + "]"
+
+FIT_COST_MODEL_SQL = f"""
+WITH RECURSIVE
+d AS (SELECT {_X} AS x, CAST(cost AS DOUBLE) AS y FROM (SELECT DISTINCT * FROM profiles_train)),
+{sql.least_squares()},
+names AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{n}')" for i, n in enumerate(["intercept", *_NUM], 1))}) t(pos, term))
+SELECT names.term, beta.coefs[names.pos] AS coefficient FROM names, beta"""
+
+_SPLIT_PROFILES = f"""
+p AS (SELECT *, {sql.split_flag()} AS tr FROM (SELECT DISTINCT * FROM profiles_train)),
+d AS (SELECT {_X} AS x, CAST(cost AS DOUBLE) AS y FROM p WHERE tr)"""
+
+VALIDATE_COST_MODEL_SQL = f"""
+WITH RECURSIVE {_SPLIT_PROFILES},
+{sql.least_squares()},
+h AS (SELECT CAST(cost AS DOUBLE) - list_dot_product(beta.coefs, {_X}) AS r FROM p, beta WHERE NOT p.tr)
+SELECT (SELECT count(*) FROM p WHERE tr) AS n_train, count(*) AS n_holdout,
+  avg(abs(r)) AS mae, sqrt(avg(r * r)) AS rmse FROM h"""
+
+COST_RESIDUALS_BY_STATE_SQL = f"""
+WITH RECURSIVE {_SPLIT_PROFILES},
+{sql.least_squares()},
+h AS (SELECT state, CAST(cost AS DOUBLE) - list_dot_product(beta.coefs, {_X}) AS r FROM p, beta WHERE NOT p.tr)
+SELECT state, count(*) AS n, avg(r) AS mean_residual, avg(abs(r)) AS mae FROM h GROUP BY state"""
+
+PREDICT_LATEST_QUOTE_COST_SQL = f"""
+WITH RECURSIVE {sql.CUSTOMERS},
+t AS (SELECT * FROM customers WHERE dataset = 'train'),
+risk_mode AS (SELECT risk_factor AS v FROM t WHERE risk_factor IS NOT NULL
+              GROUP BY risk_factor ORDER BY count(*) DESC, risk_factor LIMIT 1),
+c AS (SELECT * REPLACE (CAST(coalesce(risk_factor, (SELECT v FROM risk_mode)) AS INTEGER) AS risk_factor),
+             {sql.split_flag()} AS in_training FROM t),
+d AS (SELECT {_X} AS x, CAST(cost AS DOUBLE) AS y FROM c WHERE in_training),
+{sql.least_squares()}
+SELECT customer_ID, in_training, cost, list_dot_product(beta.coefs, {_X}) AS predicted FROM c, beta"""
+
+
+_OPTS = ", ".join(OPTIONS)
+_NUMERIC11 = [c for c in _NUM if c not in OPTIONS]
+_X11 = "[" + ", ".join(f"CAST({c} AS DOUBLE)" for c in _NUMERIC11) + "]"
+
+
+def _categorical_design(fit_rows: str) -> str:
+    """CTEs coding the options of ``p`` as indicators of the levels of ``fit_rows``, least frequent left out."""
+    return f"""
+lv AS (SELECT option, level, count(*) AS n
+       FROM (UNPIVOT (SELECT {_OPTS} FROM {fit_rows}) ON {_OPTS} INTO NAME option VALUE level) GROUP BY ALL),
+rk AS (SELECT option, level,
+         row_number() OVER (PARTITION BY option ORDER BY n DESC, CAST(level AS VARCHAR)) AS r,
+         count(*) OVER (PARTITION BY option) AS k FROM lv),
+kept AS (SELECT option, level, row_number() OVER (ORDER BY option, r) AS pos FROM rk WHERE r < k),
+ind AS (SELECT u.customer_ID, list(CAST(u.level = kept.level AS DOUBLE) ORDER BY kept.pos) AS xs
+        FROM (UNPIVOT (SELECT customer_ID, {_OPTS} FROM p) ON {_OPTS} INTO NAME option VALUE level) u
+        JOIN kept ON u.option = kept.option GROUP BY u.customer_ID),
+px AS (SELECT p.*, list_concat([1.0], ind.xs, {_X11}) AS x FROM p JOIN ind ON p.customer_ID = ind.customer_ID)"""
+
+
+FIT_COST_MODEL_CATEGORICAL_SQL = f"""
+WITH RECURSIVE
+p AS (SELECT DISTINCT * FROM profiles_train),
+{_categorical_design("p")},
+d AS (SELECT x, CAST(cost AS DOUBLE) AS y FROM px),
+{sql.least_squares()},
+names AS (
+  SELECT 1 AS pos, 'intercept' AS term
+  UNION ALL SELECT 1 + pos, option || '_' || CAST(level AS VARCHAR) FROM kept
+  UNION ALL SELECT 1 + (SELECT count(*) FROM kept) + i, name
+  FROM (VALUES {", ".join(f"({i}, '{n}')" for i, n in enumerate(_NUMERIC11, 1))}) v(i, name)
+)
+SELECT names.term, beta.coefs[names.pos] AS coefficient FROM names, beta"""
+
+VALIDATE_COST_MODEL_CATEGORICAL_SQL = f"""
+WITH RECURSIVE
+p AS (SELECT *, {sql.split_flag()} AS tr FROM (SELECT DISTINCT * FROM profiles_train)),
+fit AS (SELECT * FROM p WHERE tr),
+{_categorical_design("fit")},
+d AS (SELECT x, CAST(cost AS DOUBLE) AS y FROM px WHERE tr),
+{sql.least_squares()},
+h AS (SELECT CAST(cost AS DOUBLE) - list_dot_product(beta.coefs, x) AS r FROM px, beta WHERE NOT px.tr)
+SELECT (SELECT count(*) FROM p WHERE tr) AS n_train, count(*) AS n_holdout,
+  avg(abs(r)) AS mae, sqrt(avg(r * r)) AS rmse FROM h"""

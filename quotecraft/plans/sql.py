@@ -78,3 +78,28 @@ last AS (
 def split_flag(key: str = "customer_ID") -> str:
     """The seeded hash split in DuckDB: true for the 70% training part."""
     return f"(('0x' || substr(md5('12456:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT % 10000 < 7000)"
+
+
+def least_squares() -> str:
+    """CTEs solving ordinary least squares from a CTE ``d(x DOUBLE[], y DOUBLE)``.
+
+    ``x`` holds 1.0 then the predictors. The normal equations are summed per
+    (i, j) and solved by Gauss-Jordan elimination, one pivot per step of a
+    recursive CTE; ``beta(coefs)`` holds the intercept and coefficients.
+    """
+    return """
+e1 AS (SELECT x, y, unnest(range(1, len(x) + 1)) AS i FROM d),
+e AS (SELECT i, unnest(range(1, len(x) + 2)) AS j, x, y FROM e1),
+s AS (SELECT i, j, sum(CASE WHEN j <= len(x) THEN x[i] * x[j] ELSE x[i] * y END) AS v FROM e GROUP BY i, j),
+rows_ AS (SELECT i, list(v ORDER BY j) AS r FROM s GROUP BY i),
+m0 AS (SELECT list(r ORDER BY i) AS m FROM rows_),
+gj(k, m) AS (
+  SELECT 1, m FROM m0
+  UNION ALL
+  SELECT k + 1,
+    list_transform(m, lambda r, i: CASE WHEN i = k
+        THEN list_transform(r, lambda v: v / m[k][k])
+        ELSE list_transform(r, lambda v, j: v - r[k] * m[k][j] / m[k][k]) END)
+  FROM gj WHERE k <= len(m)
+),
+beta AS (SELECT list_transform(m, lambda r: r[-1]) AS coefs FROM gj WHERE k = len(m) + 1)"""

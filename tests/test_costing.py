@@ -123,3 +123,37 @@ def test_latest_quote_cost_fit_has_mean_of_cost_on_training_part(spark, sf001):
     assert r["avg(predicted)"] == pytest.approx(r["avg(cost)"], rel=1e-9)
     n_customers = duck(sf001).execute("SELECT count(DISTINCT customer_ID) FROM quotes_train").fetchall()[0][0]
     assert df.count() == n_customers
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,statement",
+    [
+        (costing.fit_cost_model, costing.FIT_COST_MODEL_SQL),
+        (costing.validate_cost_model, costing.VALIDATE_COST_MODEL_SQL),
+        (costing.cost_residuals_by_state, costing.COST_RESIDUALS_BY_STATE_SQL),
+        (costing.predict_latest_quote_cost, costing.PREDICT_LATEST_QUOTE_COST_SQL),
+    ],
+    ids=["fit", "validate", "residuals", "latest"],
+)
+def test_least_squares_jobs_match_sql(spark, folder, job, statement):
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/{folder}"
+    assert_same(job(spark, d), d, statement, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,statement",
+    [
+        (costing.fit_cost_model_categorical, costing.FIT_COST_MODEL_CATEGORICAL_SQL),
+        (costing.validate_cost_model_categorical, costing.VALIDATE_COST_MODEL_CATEGORICAL_SQL),
+    ],
+    ids=["fit", "validate"],
+)
+def test_categorical_least_squares_jobs_match_sql(spark, folder, job, statement):
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/{folder}"
+    assert_same(job(spark, d), d, statement, rel=1e-6)
