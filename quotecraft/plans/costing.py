@@ -191,3 +191,9 @@ d AS (SELECT x, CAST(cost AS DOUBLE) AS y FROM px WHERE tr),
 h AS (SELECT CAST(cost AS DOUBLE) - list_dot_product(beta.coefs, x) AS r FROM px, beta WHERE NOT px.tr)
 SELECT (SELECT count(*) FROM p WHERE tr) AS n_train, count(*) AS n_holdout,
   avg(abs(r)) AS mae, sqrt(avg(r * r)) AS rmse FROM h"""
+
+COST_FORMULA_FEATURES_CATEGORICAL_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM profiles_train),
+{_categorical_design("p")}
+SELECT customer_ID, CAST(cost AS DOUBLE) AS label, list_concat(ind.xs, {_X11}) AS features
+FROM p JOIN ind USING (customer_ID)"""

@@ -70,6 +70,19 @@ def one_hot_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).select(KEY, "state", vector_to_array("stateVec").alias("state_vec"))
 
 
+_STATE_SLOTS = """
+states AS (
+  SELECT list(state ORDER BY customers DESC, state) AS names
+  FROM (SELECT state, count(DISTINCT customer_ID) AS customers FROM profiles_train WHERE state IS NOT NULL GROUP BY state)
+)"""
+
+ONE_HOT_STATES_SQL = f"""
+WITH {_STATE_SLOTS}
+SELECT customer_ID, state,
+  list_transform(states.names, lambda s: CASE WHEN t.state = s THEN 1.0 ELSE 0.0 END) AS state_vec
+FROM (SELECT DISTINCT * FROM profiles_test) t, states"""
+
+
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The option models' features per training customer: 11 numbers, 22 counts, state slots."""
     train = distinct_profiles(spark, data_dir, "train")
@@ -229,3 +242,11 @@ UNION ALL SELECT table_name, customer_ID, 'level_not_counted', rows FROM per WHE
 
 
 PROFILE_CONSISTENCY_CHECK_SQL = _consistency_sql()
+
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""
+WITH {_STATE_SLOTS}
+SELECT customer_ID,
+  list_concat([{", ".join(f"CAST({c} AS DOUBLE)" for c in SPEC.option_features)}],
+    list_transform(states.names, lambda s: CASE WHEN t.state = s THEN 1.0 ELSE 0.0 END)) AS features
+FROM (SELECT DISTINCT * FROM profiles_train) t, states"""

@@ -80,3 +80,24 @@ def test_merging_separate_tables_keeps_keys_from_either_side(spark):
     b = spark.createDataFrame([(2, 3), (3, 4)], "customer_ID long, prediction int")
     rows = {r["customer_ID"]: (r["A"], r["B"]) for r in merge_predictions({"A": a, "B": b}, "customer_ID").collect()}
     assert rows == {1: (0, None), 2: (1, 3), 3: (None, 4)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name", ["one_hot_states", "assemble_feature_vectors"]
+)
+def test_vectors_match_sql(spark, folder, name):
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/{folder}"
+    job = getattr(dic, name)
+    assert_same(job(spark, d), d, getattr(dic, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_categorical_cost_features_match_sql(spark, folder):
+    from quotecraft.plans import costing
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/{folder}"
+    assert_same(costing.cost_formula_features_categorical(spark, d), d, costing.COST_FORMULA_FEATURES_CATEGORICAL_SQL)
