@@ -8,7 +8,6 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,16 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get(
         "spark.checkpoint.dir", None
     )
+    current = sc.getCheckpointDir()
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
     if current:
         # The context appends a unique folder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="quotecraft-")
-    sc.setCheckpointDir(os.path.join(root, "rdd"))
+    sc.setCheckpointDir(root)
     return root
 
 
