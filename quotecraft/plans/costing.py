@@ -15,6 +15,7 @@ from quotecraft.operators.metrics import regression_errors
 from quotecraft.operators.sampling import train_valid_split
 from quotecraft.plans import sql
 from quotecraft.plans.common import cleaned_train_history, distinct_profiles
+from quotecraft.session import work_dir
 from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS
 
 SPEC = DEFAULT_SPEC
@@ -92,9 +93,15 @@ def cost_residuals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_quote_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer rows of the raw training history with the risk class gaps filled by its mode."""
-    customers = customer_table(cleaned_train_history(spark, data_dir), SPEC)
-    return fill_mode(customers, "risk_factor")
+    """Customer rows of the raw training history with the risk class gaps filled by its mode.
+
+    The rows are written once below the shared folder and read back: the
+    mode, the fit and the scoring then read the stored rows instead of
+    aggregating the history three times.
+    """
+    path = f"{work_dir(spark, 'latest_quote_customers')}/customers"
+    customer_table(cleaned_train_history(spark, data_dir), SPEC).write.parquet(path)
+    return fill_mode(spark.read.parquet(path), "risk_factor")
 
 
 def predict_latest_quote_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def leak_free_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     history = cleaned_train_history(spark, data_dir)
     imputer = fit_class_imputer(distinct_history(spark, data_dir, "train", ["homeowner", "married_couple", "age_oldest", "group_size", "risk_factor"]))
     imputed = imputer.impute(history, flag=None)
-    return customer_table(imputed, SPEC, include_last=False)
+    path = f"{work_dir(spark, 'leak_free_customers')}/customers"
+    customer_table(imputed, SPEC, include_last=False).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def validate_options_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
