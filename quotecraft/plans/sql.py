@@ -103,3 +103,60 @@ gj(k, m) AS (
   FROM gj WHERE k <= len(m)
 ),
 beta AS (SELECT list_transform(m, lambda r: r[-1]) AS coefs FROM gj WHERE k = len(m) + 1)"""
+
+
+def multinomial_logit(rows_sql: str, iters: int = 12) -> str:
+    """CTEs fitting a multinomial logit by maximum likelihood with ``iters`` Newton steps.
+
+    ``rows_sql`` yields weighted rows (h, m, a, g, cls, n): the four
+    predictors, the class and a count. Class ``cl.classes[1]`` is the
+    reference; ``fit(theta)`` holds, per other class, the intercept and four
+    coefficients. Each step builds the gradient and Hessian by aggregation and
+    solves for the step with the same Gauss-Jordan recursion as least squares.
+    Newton steps do not depend on the scale of the predictors, so no
+    standardization is needed.
+    """
+    parts = [f"""w AS ({rows_sql}),
+cl AS (SELECT list(cls ORDER BY cls) AS classes FROM (SELECT DISTINCT cls FROM w)),
+wz AS (SELECT [1.0, CAST(h AS DOUBLE), CAST(m AS DOUBLE), CAST(a AS DOUBLE), CAST(g AS DOUBLE)] AS z,
+              list_position(cl.classes, cls) AS y, CAST(n AS DOUBLE) AS n, len(cl.classes) AS nk FROM w, cl),
+th0 AS (SELECT list_transform(range(1, 5 * (max(nk) - 1) + 1), lambda i: 0.0) AS theta FROM wz)"""]
+    for t in range(1, iters + 1):
+        prev = f"th{t-1}"
+        parts.append(f"""p{t} AS (
+  SELECT z, y, n, nk, list_transform(ex, lambda v: v / list_sum(ex)) AS pr FROM (
+    SELECT z, y, n, nk, list_transform(e, lambda v: exp(v - list_max(e))) AS ex FROM (
+      SELECT z, y, n, nk, list_concat([0.0], list_transform(range(1, nk), lambda k: list_dot_product({prev}.theta[5 * (k - 1) + 1 : 5 * k], z))) AS e
+      FROM wz, {prev}))),
+q{t} AS (SELECT z, y, n, pr, unnest(range(1, 5 * (nk - 1) + 1)) AS i, nk FROM p{t}),
+e{t} AS (SELECT i, unnest(range(1, 5 * (nk - 1) + 2)) AS j, z, y, n, pr, nk FROM q{t}),
+s{t} AS (SELECT i, j, sum(CASE
+    WHEN j <= 5 * (nk - 1) THEN
+      n * pr[(i - 1) // 5 + 2] * (CASE WHEN (i - 1) // 5 = (j - 1) // 5 THEN 1.0 ELSE 0.0 END - pr[(j - 1) // 5 + 2])
+        * z[(i - 1) % 5 + 1] * z[(j - 1) % 5 + 1]
+    ELSE n * (CASE WHEN y = (i - 1) // 5 + 2 THEN 1.0 ELSE 0.0 END - pr[(i - 1) // 5 + 2]) * z[(i - 1) % 5 + 1]
+  END) AS v FROM e{t} GROUP BY i, j),
+r{t} AS (SELECT i, list(v ORDER BY j) AS r FROM s{t} GROUP BY i),
+m{t} AS (SELECT list(r ORDER BY i) AS m FROM r{t}),
+gj{t}(k, m) AS (
+  SELECT 1, m FROM m{t}
+  UNION ALL
+  SELECT k + 1, list_transform(m, lambda r, i: CASE WHEN i = k
+        THEN list_transform(r, lambda v: v / m[k][k])
+        ELSE list_transform(r, lambda v, j: v - r[k] * m[k][j] / m[k][k]) END)
+  FROM gj{t} WHERE k <= len(m)
+),
+th{t} AS (SELECT list_transform(range(1, len({prev}.theta) + 1), lambda i: {prev}.theta[i] + gj{t}.m[i][-1]) AS theta
+          FROM {prev}, gj{t} WHERE gj{t}.k = len(gj{t}.m) + 1)""")
+    return ",\n".join(parts) + f",\nfit AS (SELECT theta FROM th{iters})"
+
+
+def logit_probabilities(combos: str) -> str:
+    """CTE ``probs(h, m, a, g, pr)``: fitted class probabilities for the rows of CTE ``combos(h, m, a, g)``."""
+    return f"""probs AS (
+  SELECT h, m, a, g, list_transform(ex, lambda v: v / list_sum(ex)) AS pr FROM (
+    SELECT h, m, a, g, list_transform(e, lambda v: exp(v - list_max(e))) AS ex FROM (
+      SELECT h, m, a, g, list_concat([0.0], list_transform(range(1, len(cl.classes)),
+        lambda k: list_dot_product(fit.theta[5 * (k - 1) + 1 : 5 * k],
+          [1.0, CAST(h AS DOUBLE), CAST(m AS DOUBLE), CAST(a AS DOUBLE), CAST(g AS DOUBLE)]))) AS e
+      FROM {combos}, fit, cl)))"""

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -37,14 +37,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows by their values, doubles rounded so near-equal values sort alike."""
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_sql(data_dir: str, sql: str) -> list[tuple]:
     con = duck(data_dir)
     rows = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
 
 
 def assert_same(df, data_dir: str, sql: str, rel: float = 1e-6) -> None:
