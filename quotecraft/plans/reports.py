@@ -538,3 +538,32 @@ c AS (SELECT option, level, count(*) AS customers, avg(cost) AS avg_cost, min(co
 SELECT lv.option, CAST(lv.level AS INTEGER) AS level, CAST(coalesce(c.customers, 0) AS BIGINT) AS customers,
   c.avg_cost, c.min_cost, c.max_cost
 FROM lv LEFT JOIN c ON c.option = lv.option AND c.level = lv.level"""
+
+
+def option_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per option, how often customers moved from one level to another between consecutive quotes.
+
+    One row per (option, from_level, to_level) with from_level != to_level
+    that occurs: transitions, and share of all the option's changes. Built on
+    the range-partitioned sequence operator, so long histories are not
+    gathered on one task.
+    """
+    hist = distinct_history(spark, data_dir, "train", COMBO)
+    seq = previous_values(hist, KEY, ORDER, COMBO).where("has_prev")
+    pairs = seq.select(
+        F.stack(
+            F.lit(len(COMBO)), *[x for o in COMBO for x in (F.lit(o), F.col(f"prev_{o}"), F.col(o))]
+        ).alias("option", "from_level", "to_level")
+    ).where(~F.col("from_level").eqNullSafe(F.col("to_level")))
+    counted = pairs.groupBy("option", "from_level", "to_level").agg(F.count(F.lit(1)).alias("transitions"))
+    per_option = Window.partitionBy("option")
+    return counted.withColumn("share", F.col("transitions") / F.sum("transitions").over(per_option))
+
+
+OPTION_TRANSITION_COUNTS_SQL = f"""
+WITH dq AS (SELECT DISTINCT * FROM quotes_train),
+p AS (SELECT *, {", ".join(f"lag({o}) OVER w AS p_{o}" for o in OPTIONS)}, row_number() OVER w AS rn
+      FROM dq WINDOW w AS (PARTITION BY customer_ID ORDER BY shopping_pt)),
+t AS ({" UNION ALL ".join(f"SELECT '{o}' AS option, p_{o} AS from_level, {o} AS to_level FROM p WHERE rn > 1 AND p_{o} IS DISTINCT FROM {o}" for o in OPTIONS)}),
+c AS (SELECT option, from_level, to_level, count(*) AS transitions FROM t GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY option) AS share FROM c"""

@@ -70,3 +70,11 @@ def test_cost_by_option_level_matches_sql(spark, folder):
 
     d = f"{data_root()}/{folder}"
     assert_same(rep.cost_by_option_level(spark, d), d, rep.COST_BY_OPTION_LEVEL_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_option_transitions_match_sql(spark, folder):
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/{folder}"
+    assert_same(rep.option_transition_counts(spark, d), d, rep.OPTION_TRANSITION_COUNTS_SQL)
