@@ -92,6 +92,57 @@ def cost_residuals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cost_model_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, a cost model of its own against the national one, on the same holdout customers.
+
+    Both are least squares of cost on the 18 numeric predictors, fitted on the
+    training part of the key split. Each state's normal equations are summed
+    in one partial aggregate per state, so a state holding a large share of
+    customers is combined map-side. The per-state systems (19 unknowns each)
+    are then solved where their single aggregated row lives. Output, per state
+    with holdout customers: n_train, n_holdout, mae_state (null without
+    training customers) and mae_national.
+    """
+    import numpy as np
+    import pandas as pd
+
+    predictors = list(SPEC.cost_predictors)
+    profiles = distinct_profiles(spark, data_dir, "train").withColumn("in_training", in_training(KEY))
+    train = profiles.where("in_training")
+    x = [F.lit(1.0), *[F.col(c).cast("double") for c in predictors]]
+    y = F.col("cost").cast("double")
+    k = len(x)
+    gram = train.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.array(*[F.sum(x[i] * x[j]) for i in range(k) for j in range(k)]).alias("xtx"),
+        F.array(*[F.sum(x[i] * y) for i in range(k)]).alias("xty"),
+    )
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in pdf.iterrows():
+            a = np.asarray(row["xtx"], dtype=float).reshape(k, k)
+            b = np.asarray(row["xty"], dtype=float)
+            out.append((row["state"], int(row["n_train"]), np.linalg.pinv(a) @ b))
+        return pd.DataFrame(
+            {"state": [o[0] for o in out], "n_train": [o[1] for o in out], "coefs": [list(o[2]) for o in out]}
+        )
+
+    coefs = gram.groupBy("state").applyInPandas(solve, "state string, n_train long, coefs array<double>")
+    national = fit_linear_cost(train, SPEC)
+    holdout = predict_cost(profiles.where(~F.col("in_training")), national, output="national")
+    scored = holdout.join(coefs, "state", "left").withColumn(
+        "by_state",
+        F.aggregate(F.zip_with("coefs", F.array(*x), lambda c, v: c * v), F.lit(0.0), lambda acc, v: acc + v),
+    )
+    return scored.groupBy("state").agg(
+        F.coalesce(F.max("n_train"), F.lit(0)).cast("long").alias("n_train"),
+        F.count(F.lit(1)).alias("n_holdout"),
+        F.avg(F.abs(y - F.col("by_state"))).alias("mae_state"),
+        F.avg(F.abs(y - F.col("national"))).alias("mae_national"),
+    )
+
+
 def latest_quote_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer rows of the raw training history with the risk class gaps filled by its mode.
 

@@ -157,3 +157,31 @@ def test_categorical_least_squares_jobs_match_sql(spark, folder, job, statement)
 
     d = f"{data_root()}/{folder}"
     assert_same(job(spark, d), d, statement, rel=1e-6)
+
+
+def test_state_models_match_lstsq(spark, sf01):
+    data = _profiles(sf01)
+    tr = [r for r in data if r[21]]
+    nat = _lstsq(np.array([r[2:20] for r in tr], dtype=float), np.array([r[20] for r in tr], dtype=float))
+    by_state = {}
+    for r in tr:
+        by_state.setdefault(r[1], []).append(r)
+    coefs = {}
+    for s, rows in by_state.items():
+        x = np.hstack([np.ones((len(rows), 1)), np.array([r[2:20] for r in rows], dtype=float)])
+        y = np.array([r[20] for r in rows], dtype=float)
+        coefs[s] = np.linalg.pinv(x.T @ x) @ (x.T @ y)
+    got = {r["state"]: r for r in costing.cost_model_by_state(spark, sf01).collect()}
+    hold = [r for r in data if not r[21]]
+    assert set(got) == {r[1] for r in hold}
+    for s in got:
+        rows = [r for r in hold if r[1] == s]
+        x = np.hstack([np.ones((len(rows), 1)), np.array([r[2:20] for r in rows], dtype=float)])
+        y = np.array([r[20] for r in rows], dtype=float)
+        assert got[s]["n_holdout"] == len(rows)
+        assert got[s]["n_train"] == len(by_state.get(s, []))
+        assert got[s]["mae_national"] == pytest.approx(np.abs(y - x @ nat).mean(), rel=1e-6)
+        if s in coefs:
+            assert got[s]["mae_state"] == pytest.approx(np.abs(y - x @ coefs[s]).mean(), rel=1e-4)
+        else:
+            assert got[s]["mae_state"] is None
