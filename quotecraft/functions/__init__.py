@@ -1 +1 @@
-"""Package."""
+"""Column expressions built from Spark's built-in functions."""

@@ -1 +1 @@
-"""Package."""
+"""Declared schemas, Parquet readers and delimited-text sources and sinks."""
