@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -76,6 +76,24 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/quotecraft/{job}/{uuid.uuid4().hex}"
 
 
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A new folder like ``work_dir``'s for tables that only this session reads.
+
+    The file system removes it when the session's JVM ends.
+    """
+    folder = work_dir(spark, job)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a scratch folder and read back, which cuts its lineage and its plan."""
+    folder = scratch_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder below the shared root for a job that resumes after a stop."""
     return f"{checkpoint_root(spark)}/quotecraft/{job}/current"
