@@ -29,8 +29,12 @@ def distinct_history(
 
 
 def distinct_profiles(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
-    """Customer table of ``dataset`` with exact copies removed (equal keys are exact copies)."""
-    return read_profiles(spark, data_dir, dataset).distinct()
+    """Customer table of ``dataset`` with exact copies removed.
+
+    Equal keys are exact copies, so one row per key is kept. Columns that a job
+    does not use are then pruned from the scan and the shuffle.
+    """
+    return read_profiles(spark, data_dir, dataset).dropDuplicates([KEY])
 
 
 def cleaned_histories(spark: SparkSession, data_dir: str, car_value_fill: int | None = None) -> DataFrame:

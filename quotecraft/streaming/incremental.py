@@ -14,9 +14,9 @@ Records are taken in received_at order in batches. Each batch:
 
 Every write of a batch replaces that batch's folders, and a batch is only
 skipped when its done marker exists, so a stop at any point followed by a
-restart never counts a batch twice. Batch bounds come from approximate
-quantiles of received_at and are stored with the state, so a restart cuts
-the records the same way.
+restart never counts a batch twice. Each run takes the records that no done
+batch has stored, however late they arrived, and cuts them into new batches at
+approximate quantiles of received_at.
 """
 
 from __future__ import annotations
@@ -35,24 +35,10 @@ from quotecraft.streaming.changelog import BATCH, compact, read_current, write_c
 SPEC = DEFAULT_SPEC
 
 
-def batch_bounds(
-    spark: SparkSession, df: DataFrame, batches: int, state_dir: str, relative_error: float = 0.001
-) -> list[float]:
-    """received_at bounds (microseconds) of the batches, fixed by the first run.
-
-    The bounds are stored with the job's state, so a restarted run cuts the
-    records exactly as the stopped one did.
-    """
-    path = f"{state_dir}/bounds"
-    try:
-        return [r["bound"] for r in spark.read.parquet(path).orderBy("i").collect()]
-    except AnalysisException:
-        pass
-    ts = F.unix_micros("received_at")
+def batch_bounds(df: DataFrame, batches: int, relative_error: float = 0.001) -> list[float]:
+    """received_at bounds (microseconds) that cut ``df`` into ``batches`` of about equal size."""
     probs = [i / batches for i in range(1, batches)]
-    bounds = df.select(ts.alias("_ts")).approxQuantile("_ts", probs, relative_error) if probs else []
-    spark.createDataFrame(list(enumerate(bounds)), "i int, bound double").write.mode("overwrite").parquet(path)
-    return bounds
+    return df.select(F.unix_micros("received_at").alias("_ts")).approxQuantile("_ts", probs, relative_error) if probs else []
 
 
 def received_batches(df: DataFrame, bounds: list[float]) -> list[DataFrame]:
@@ -77,6 +63,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def next_batch(spark: SparkSession, state_dir: str) -> int:
+    """The number after the last done batch."""
+    try:
+        last = spark.read.text(f"{state_dir}/done").agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if last is None else int(last) + 1
+
+
+def not_stored(spark: SparkSession, records: DataFrame, state_dir: str, before: int) -> DataFrame:
+    """The ``records`` whose customer and position no batch before ``before`` has stored."""
+    keys = T.StructType([T.StructField(KEY, T.LongType()), T.StructField(ORDER, T.IntegerType()), T.StructField(BATCH, T.LongType())])
+    try:
+        stored = spark.read.schema(keys).parquet(f"{state_dir}/history").where(F.col(BATCH) < before)
+    except AnalysisException:
+        return records
+    return records.join(stored.select(KEY, ORDER), [KEY, ORDER], "left_anti")
+
+
 def customer_schema(spark: SparkSession, spec: QuoteSpec = SPEC) -> T.StructType:
     empty = spark.createDataFrame([], QUOTE_SCHEMA)
     return customer_table(clean_history(empty, 5), spec).schema
@@ -98,16 +103,7 @@ def apply_batch(
     history_dir, table_dir = f"{state_dir}/history", f"{state_dir}/table"
     schema = customer_schema(spark, spec)
     cleaned = clean_history(batch, car_value_fill)
-    try:
-        stored = (
-            spark.read.schema(T.StructType([*cleaned.schema.fields, T.StructField(BATCH, T.LongType())]))
-            .parquet(history_dir)
-            .where(F.col(BATCH) < F.lit(batch_id))
-            .select(KEY, ORDER)
-        )
-        new = cleaned.join(stored, [KEY, ORDER], "left_anti")
-    except AnalysisException:
-        new = cleaned
+    new = not_stored(spark, cleaned, state_dir, batch_id)
     write_changes(new, history_dir, batch_id)
     new = spark.read.schema(cleaned.schema).parquet(f"{history_dir}/{BATCH}={batch_id}")
     delta = customer_table(new, spec)
@@ -149,17 +145,16 @@ def refresh_customer_table(
     car_value_fill: int = 5,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Apply ``records`` in ``batches`` received_at batches, skipping done ones; return the table.
+    """Apply the ``records`` not applied yet in ``batches`` received_at batches; return the table.
 
     ``car_value_fill`` is the value for missing or invalid car values (5, the
     usual mode, by default). ``stop_after`` ends the run after that many newly
     applied batches, as a stop would.
     """
-    applied = 0
-    bounds = batch_bounds(spark, records, batches, state_dir)
-    for i, part in enumerate(received_batches(records, bounds)):
-        if stop_after is not None and applied >= stop_after:
-            break
-        if apply_batch(spark, part, state_dir, i, car_value_fill):
-            applied += 1
+    first = next_batch(spark, state_dir)
+    fresh = not_stored(spark, records, state_dir, first)
+    if not fresh.isEmpty():
+        parts = received_batches(fresh, batch_bounds(fresh, batches))
+        for i, part in enumerate(parts[:stop_after], first):
+            apply_batch(spark, part, state_dir, i, car_value_fill)
     return read_current(spark, f"{state_dir}/table", [KEY], customer_schema(spark))

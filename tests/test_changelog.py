@@ -64,10 +64,25 @@ def test_incremental_refresh_with_frequent_compaction(spark, sf001, tmp_path):
 
     state = str(tmp_path / "refresh")
     records = read_quotes(spark, sf001, "train")
-    bounds = incremental.batch_bounds(spark, records, 6, state)
+    bounds = incremental.batch_bounds(records, 6)
     for i, part in enumerate(incremental.received_batches(records, bounds)):
         incremental.apply_batch(spark, part, state, i, 5, compact_every=2)
     table = read_current(spark, f"{state}/table", ["customer_ID"], incremental.customer_schema(spark))
     built = preparation.build_customer_table(spark, sf001).where("dataset = 'train'").drop("dataset")
     # quotes_train's car_value mode is 5 here, so the fixed fill gives the same rows
     assert table.exceptAll(built).count() == 0 and built.exceptAll(table).count() == 0
+
+
+def test_incremental_refresh_takes_records_that_come_after_earlier_runs(spark, sf001, tmp_path):
+    from quotecraft.plans import preparation
+    from quotecraft.sources.tables import read_quotes
+    from quotecraft.streaming.incremental import refresh_customer_table
+
+    state = str(tmp_path / "refresh")
+    records = read_quotes(spark, sf001, "train")
+    refresh_customer_table(spark, records.where("customer_ID % 2 = 0"), state, batches=2)
+    refresh_customer_table(spark, records, state, batches=3, stop_after=1)
+    table = refresh_customer_table(spark, records, state, batches=2)
+    built = preparation.build_customer_table(spark, sf001).where("dataset = 'train'").drop("dataset")
+    assert table.exceptAll(built).count() == 0 and built.exceptAll(table).count() == 0
+    assert refresh_customer_table(spark, records, state).count() == built.count()

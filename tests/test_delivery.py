@@ -118,3 +118,15 @@ def test_customer_table_shuffles_twice_per_history(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # one exchange removes copies, one groups by customer
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_text_comes_back_as_written(spark, tmp_path):
+    import pytest
+
+    # Made-up text with everything that delimited files treat specially.
+    rows = [(1, " FL "), (2, 'say "hi", then\ngo'), (3, None), (4, "a\\b"), (5, "x,y")]
+    df = spark.createDataFrame(rows, "k int, v string")
+    write_keyed_csv(df, str(tmp_path / "t"), "k")
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "t"), df.schema, multi_line=True).collect())) == rows
+    with pytest.raises(Exception, match="stands for null"):
+        write_keyed_csv(spark.createDataFrame([(1, "NA")], "k int, v string"), str(tmp_path / "u"), "k")
