@@ -209,7 +209,7 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     table = one_hot.T @ pairs @ one_hot
     size = table.sum(0)
     anywhere = (size + 1) / (size.sum() + CLASSES)
-    move = (table + 5 * anywhere) / (table.sum(1, keepdims=True) + 5)
+    move = (table + CLASSES * anywhere) / (table.sum(1, keepdims=True) + CLASSES)
     element_n = pairs.sum(0) + 0.5
     emit = element_n / (one_hot.T @ element_n)[cls]
 

@@ -10,7 +10,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_words int, siz
 def prose(seed: int, n: int, vocabulary: int = 4000) -> str:
     """Made-up words, drawn so that low numbers are frequent, with a line break now and then."""
     r = random.Random(seed)
-    words = [f"w{int(vocabulary * r.random() ** 3)}" for _ in range(n)]
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = [f"w{int(vocabulary * r.random() ** 3)}".translate(letters) for _ in range(n)]
     return "".join(w + ("\n" if i % 17 == 16 else " ") for i, w in enumerate(words)).strip()
 
 
