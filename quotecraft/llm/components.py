@@ -20,7 +20,6 @@ def components(links: DataFrame) -> DataFrame:
     split the links of a node that has very many.
     """
     pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("m")), JOB)
@@ -29,8 +28,14 @@ def components(links: DataFrame) -> DataFrame:
         least = stored(larger.groupBy("a").agg(F.min("b").alias("m")), JOB)
         smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         pairs = stored(least.withColumnRenamed("m", "b").unionByName(smaller).distinct(), JOB)
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if _are_stars(pairs):
             roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
-        before = now
+
+
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether each node of ``pairs(a, b)`` is either tied to one smaller node or a centre."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("ties"), F.lit(0).alias("centre")).unionByName(
+        pairs.select(F.col("b").alias("node"), F.lit(0).alias("ties"), F.lit(1).alias("centre"))
+    )
+    return ends.groupBy("node").agg(F.sum("ties").alias("t"), F.max("centre").alias("c")).where("t + c > 1").isEmpty()

@@ -125,18 +125,14 @@ def _members(sets: DataFrame, percent: int) -> DataFrame:
     members = own.select("doc_id", "n", shared.alias("shared"), frequent.alias("frequent"), prefix.cast("int").alias("prefix"), "rarest")
     members = members.where("prefix > 0").select("doc_id", "n", "shared", "frequent", F.inline(F.slice("rarest", F.lit(1), F.col("prefix"))))
     reach = F.when(F.col("df") > LEADERS, F.col("frequent")).otherwise(F.col("shared"))
-    return members.select("token", "doc_id", "n", reach.alias("reach"))
+    return stored(members.select("token", "doc_id", "n", reach.alias("reach")), JOB)
 
 
 def _open(members: DataFrame, percent: int) -> DataFrame:
     """Members that may still link to one of another component at their token."""
-    for _ in range(2):  # what the first pass drops no longer counts in the second
-        at = members.groupBy("token").agg(
-            F.min("n").alias("least_n"), F.min("component").alias("c"), F.max("component").alias("d")
-        )
-        members = members.join(stored(at.where("c != d").select("token", "least_n"), JOB), "token")
-        members = stored(members.where(_may_link(percent, F.col("reach"), F.col("n"), F.col("least_n"))).drop("least_n"), JOB)
-    return members
+    at = members.groupBy("token").agg(F.min("n").alias("least_n"), F.min("component").alias("c"), F.max("component").alias("d"))
+    members = members.join(stored(at.where("c != d").select("token", "least_n"), JOB), "token")
+    return stored(members.where(_may_link(percent, F.col("reach"), F.col("n"), F.col("least_n"))).drop("least_n"), JOB)
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -147,7 +143,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     at_once = LEADERS
     by_size = Window.partitionBy("token").orderBy("n", "doc_id")
     links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    while not members.isEmpty():
+    while not leaders.isEmpty():
         near = (
             _may_link(percent, F.least("m.reach", "l.reach"), F.col("m.n"), F.col("l.n"))
             & (F.col("m.component") != F.col("l.component"))
@@ -156,11 +152,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b"))
         new = stored(_verified(pairs.distinct(), sets, percent), JOB)
         if not new.isEmpty():
-            links = stored(components(links.unionByName(new)).toDF("a", "b"), JOB)
+            links = components(links.unionByName(new)).toDF("a", "b")
         # Leaders have been compared with all others at their token and are done with it.
         rest = members.join(leaders.select("token", "doc_id"), ["token", "doc_id"], "left_anti").drop("component")
         rest = rest.join(links.toDF("doc_id", "component"), "doc_id", "left")
         members = _open(rest.withColumn("component", F.coalesce("component", "doc_id")), percent)
+        if members.isEmpty():
+            break
         # The smallest sets next: they are what the larger ones at a token could still link to.
         leaders = members.withColumn("nth", F.row_number().over(by_size)).where(F.col("nth") <= at_once).drop("nth")
         at_once *= 4  # what still has to be compared is little by now, and rounds cost time
