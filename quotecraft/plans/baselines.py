@@ -43,8 +43,8 @@ pc AS (
 def previous_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option: how often the quote just before the last already had the bought level.
 
-    Each quote carries its predecessor's levels (range-partitioned sequence
-    operator); a partial aggregate per customer then keeps the last quote.
+    Each quote carries its predecessor's levels; a partial aggregate per
+    customer then keeps the last quote.
     """
     hist = distinct_history(spark, data_dir, "train", list(OPTIONS))
     seq = previous_values(hist, KEY, ORDER, OPTIONS)

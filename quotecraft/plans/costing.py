@@ -131,7 +131,8 @@ def cost_model_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     coefs = gram.groupBy("state").applyInPandas(solve, "state string, n_train long, coefs array<double>")
     national = fit_linear_cost(train, SPEC)
     holdout = predict_cost(profiles.where(~F.col("in_training")), national, output="national")
-    scored = holdout.join(coefs, "state", "left").withColumn(
+    # One row per state code: small, and a large state's customers stay where they are.
+    scored = holdout.join(F.broadcast(coefs), "state", "left").withColumn(
         "by_state",
         F.aggregate(F.zip_with("coefs", F.array(*x), lambda c, v: c * v), F.lit(0.0), lambda acc, v: acc + v),
     )

@@ -4,7 +4,7 @@ Most reports look at a customer's last quote, the bought policy in a
 finished history. The last quote comes from one ``groupBy`` per customer with
 ``max_by``; per-state and per-level summaries then aggregate the (much
 smaller) customer rows. Sequences along a history (changes between quotes,
-closeness to the final choice) use a range-partitioned sequence operator and
+closeness to the final choice) use windows over blocks of positions and
 partial aggregates, never a window that holds one customer's rows in a task.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from quotecraft.functions.columns import hour_of_time, is_declared_level, seconds_between
 from quotecraft.operators.history import last_quotes
-from quotecraft.operators.sequences import previous_values
+from quotecraft.operators.sequences import previous_values, with_last_values
 from quotecraft.plans import sql
 from quotecraft.plans.common import distinct_history
 from quotecraft.sources.tables import QUOTE_SCHEMA, read_quotes
@@ -415,8 +415,8 @@ def _changed(prefix: str = "prev_") -> Column:
 def customer_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: quotes, first/last/min/max cost, combinations tried, changes and time span.
 
-    Changes between consecutive quotes come from the range-partitioned
-    sequence operator, the rest from partial aggregates per customer, so a
+    Changes between consecutive quotes come from windows over blocks of
+    positions, the rest from partial aggregates per customer, so a
     customer with a very long history is never gathered on one task.
     """
     hist = distinct_history(spark, data_dir, "train", [*COMBO, "cost", "quoted_at"])
@@ -477,14 +477,12 @@ FROM s GROUP BY option"""
 def cost_by_shopping_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per position in the history: quotes, mean cost and the share already equal to the final combination.
 
-    The final combination is a partial aggregate per customer joined back to
-    the quotes; adaptive execution splits the join's partition of a customer
-    with a very long history.
+    The final combination is joined back to the quotes by customer and block of
+    positions, so a customer with a very long history is spread over tasks.
     """
     hist = distinct_history(spark, data_dir, "train", [*COMBO, "cost"])
     combo = F.struct(*[F.col(o) for o in COMBO])
-    final = hist.groupBy(KEY).agg(F.max_by(combo, F.col(ORDER)).alias("final"))
-    with_final = hist.join(final, KEY).select(ORDER, "cost", combo.alias("combo"), "final")
+    with_final = with_last_values(hist, KEY, ORDER, COMBO, "final").select(ORDER, "cost", combo.alias("combo"), "final")
     return with_final.groupBy(ORDER).agg(
         F.count(F.lit(1)).alias("quotes"),
         F.avg("cost").alias("avg_cost"),
@@ -545,7 +543,7 @@ def option_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per (option, from_level, to_level) with from_level != to_level
     that occurs: transitions, and share of all the option's changes. Built on
-    the range-partitioned sequence operator, so long histories are not
+    windows over blocks of positions, so long histories are not
     gathered on one task.
     """
     hist = distinct_history(spark, data_dir, "train", COMBO)

@@ -86,6 +86,14 @@ def test_resumable_fit_skips_saved_models(spark, sf001, tmp_path):
     assert quoted.where(F.col("cost").isNull()).count() == 0
 
 
+def test_models_folder_follows_the_training_rows(spark, sf001):
+    train = distinct_profiles(spark, sf001, "train")
+    folder = delivery.models_folder(spark, train)
+    assert delivery.models_folder(spark, train.repartition(5)) == folder
+    assert delivery.models_folder(spark, train.withColumn("cost", F.col("cost") + 1)) != folder
+    assert delivery.models_folder(spark, train.where("cost > 600")) != folder
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
