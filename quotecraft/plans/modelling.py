@@ -66,6 +66,13 @@ def validate_option_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_accuracy(distinct_profiles(spark, data_dir, "train"), "forest")
 
 
+def predict_holdout_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven options that forests fitted on the 70% part predict for each other customer."""
+    train, holdout = train_valid_split(distinct_profiles(spark, data_dir, "train"))
+    models = fit_option_models(train, "forest", SPEC, num_trees=NUM_TREES)
+    return _predicted_options(models, holdout).select(KEY, *OPTIONS)
+
+
 def in_sample_option_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests fitted on the 30% part and scored on that same part: an in-sample accuracy figure."""
     return holdout_accuracy(distinct_profiles(spark, data_dir, "train"), "forest", refit=True)

@@ -10,6 +10,9 @@ partial aggregates, never a window that holds one customer's rows in a task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,9 +21,9 @@ from quotecraft.functions.columns import hour_of_time, is_declared_level, second
 from quotecraft.operators.history import last_quotes
 from quotecraft.operators.sequences import previous_values, with_last_values
 from quotecraft.plans import sql
-from quotecraft.plans.common import distinct_history
+from quotecraft.plans.common import distinct_history, last_and_first
 from quotecraft.sources.tables import QUOTE_SCHEMA, read_quotes
-from quotecraft.spec import KEY, OPTION_LEVELS, OPTIONS, ORDER
+from quotecraft.spec import DEFAULT_SPEC, KEY, OPTION_LEVELS, OPTIONS, ORDER
 
 COMBO = list(OPTIONS)
 
@@ -565,3 +568,68 @@ p AS (SELECT *, {", ".join(f"lag({o}) OVER w AS p_{o}" for o in OPTIONS)}, row_n
 t AS ({" UNION ALL ".join(f"SELECT '{o}' AS option, p_{o} AS from_level, {o} AS to_level FROM p WHERE rn > 1 AND p_{o} IS DISTINCT FROM {o}" for o in OPTIONS)}),
 c AS (SELECT option, from_level, to_level, count(*) AS transitions FROM t GROUP BY ALL)
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY option) AS share FROM c"""
+
+
+def quote_conversion_by_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and number of quotes: customers, the share who bought below their first quote, and the mean change."""
+    per = last_and_first(distinct_history(spark, data_dir, "train", ["state", "cost"]), ("state", "cost"))
+    change = F.col("last.cost") - F.col("first.cost")
+    return per.groupBy(F.col("last.state").alias("state"), "n_quotes").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg((change < 0).cast("double")).alias("lower_share"),
+        F.avg(change).alias("avg_cost_change"),
+    )
+
+
+QUOTE_CONVERSION_BY_COST_CHANGE_SQL = """
+WITH c AS (SELECT customer_ID, count(*) AS n_quotes, arg_max(state, shopping_pt) AS state,
+             arg_max(cost, shopping_pt) - arg_min(cost, shopping_pt) AS change
+           FROM (SELECT DISTINCT * FROM quotes_train) GROUP BY customer_ID)
+SELECT state, n_quotes, count(*) AS customers, avg(CASE WHEN change < 0 THEN 1.0 ELSE 0.0 END) AS lower_share,
+  avg(change) AS avg_cost_change
+FROM c GROUP BY state, n_quotes"""
+
+
+def history_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose quotes contradict one another or have gaps, one row per broken rule.
+
+    ``attribute_changed``: the state or an attribute is not the same on all
+    quotes. ``position_gap``: a position below the highest is missing.
+    ``order_mismatch``: a later position has an earlier time. ``clock_mismatch``:
+    ``day`` or ``time`` is not the UTC weekday or time of ``quoted_at``.
+    """
+    fixed = ["state", *DEFAULT_SPEC.attributes]
+    minute = F.floor(F.unix_seconds("quoted_at") / 60)
+    weekday = F.pmod(F.floor(minute / 1440) + 3, F.lit(7))  # the first day of the epoch was a Thursday
+    clock = F.format_string("%02d:%02d", F.pmod(F.floor(minute / 60), F.lit(24)), F.pmod(minute, F.lit(60)))
+    n = F.count(F.lit(1))
+    rules = {
+        "attribute_changed": reduce(or_, [(F.min(c) != F.max(c)) | F.count(c).between(1, n - 1) for c in fixed]),
+        "position_gap": F.count_if(F.col(ORDER) >= 1) < F.max(ORDER),
+        "order_mismatch": F.count_if(F.col("quoted_at") < F.col("prev_quoted_at")) > 0,
+        "clock_mismatch": F.count_if((F.col("day") != weekday) | (F.col("time") != clock)) > 0,
+    }
+    parts = []
+    for dataset in ("train", "test"):
+        history = distinct_history(spark, data_dir, dataset, [*fixed, "quoted_at", "day", "time"])
+        quotes = previous_values(history, KEY, ORDER, ["quoted_at"])
+        per = quotes.groupBy(KEY).agg(n.alias("quotes"), *[broken.alias(rule) for rule, broken in rules.items()])
+        broken = F.array_compact(F.array(*[F.when(F.col(rule), F.lit(rule)) for rule in rules]))
+        parts.append(per.select(F.lit(dataset).alias("dataset"), KEY, F.explode(broken).alias("rule"), "quotes"))
+    return parts[0].unionByName(parts[1])
+
+
+_CHANGED_SQL = " OR ".join(
+    f"count(DISTINCT {c}) + max(CAST({c} IS NULL AS INTEGER)) > 1" for c in ("state", *DEFAULT_SPEC.attributes)
+)
+HISTORY_CONSISTENCY_CHECK_SQL = f"""
+WITH q AS (SELECT DISTINCT 'train' AS dataset, * FROM quotes_train UNION ALL SELECT DISTINCT 'test' AS dataset, * FROM quotes_test),
+p AS (SELECT *, lag(quoted_at) OVER (PARTITION BY dataset, customer_ID ORDER BY shopping_pt) AS before,
+        epoch_us(quoted_at) // 60000000 AS minute FROM q),
+c AS (SELECT dataset, customer_ID, count(*) AS quotes, {_CHANGED_SQL} AS attribute_changed,
+        count(*) < max(shopping_pt) AS position_gap,
+        bool_or(quoted_at < before) AS order_mismatch,
+        bool_or(day <> (minute // 1440 + 3) % 7
+          OR time <> lpad(CAST(minute // 60 % 24 AS VARCHAR), 2, '0') || ':' || lpad(CAST(minute % 60 AS VARCHAR), 2, '0')) AS clock_mismatch
+      FROM p GROUP BY dataset, customer_ID)
+{" UNION ALL ".join(f"SELECT dataset, customer_ID, '{r}' AS rule, quotes FROM c WHERE {r}" for r in ("attribute_changed", "position_gap", "order_mismatch", "clock_mismatch"))}"""

@@ -137,3 +137,23 @@ def test_feature_importances_add_up_per_option(spark, sf001):
         assert len(rs) == 33 + states
         assert sum(r["importance"] for r in rs) == pytest.approx(1.0, abs=1e-9)
         assert [r["position"] for r in sorted(rs, key=lambda r: r["position"])] == list(range(33 + states))
+
+
+def test_holdout_jobs_cover_the_holdout_customers(spark, sf001, monkeypatch):
+    monkeypatch.setattr(modelling, "NUM_TREES", 5)
+    train, holdout = train_valid_split(distinct_profiles(spark, sf001, "train"))
+    predicted = modelling.predict_holdout_options(spark, sf001).collect()
+    ids = [r["customer_ID"] for r in holdout.select("customer_ID").collect()]
+    assert sorted(r["customer_ID"] for r in predicted) == sorted(ids)
+    seen = train.agg(*[F.collect_set(o).alias(o) for o in OPTIONS]).first()
+    assert all(r[o] in seen[o] for r in predicted for o in OPTIONS)
+    counts = modelling.option_confusion_matrix(spark, sf001).groupBy("option").agg(F.sum("customers").alias("n")).collect()
+    assert {r["option"]: r["n"] for r in counts} == dict.fromkeys(OPTIONS, len(ids))
+
+
+def test_quotation_keeps_customers_and_mean_cost(spark, sf001, monkeypatch):
+    monkeypatch.setattr(modelling, "NUM_TREES", 5)
+    test = distinct_profiles(spark, sf001, "test")
+    quoted = modelling.quote_options_and_cost(spark, sf001).agg(F.count("*").alias("n"), F.avg("cost").alias("c")).first()
+    assert quoted["n"] == test.count()
+    assert quoted["c"] == pytest.approx(test.agg(F.avg("cost")).first()[0], rel=1e-6)

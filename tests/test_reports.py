@@ -23,6 +23,8 @@ CASES = [
     (rep.customer_history_summary, rep.CUSTOMER_HISTORY_SUMMARY_SQL),
     (rep.option_change_rates, rep.OPTION_CHANGE_RATES_SQL),
     (rep.cost_by_shopping_point, rep.COST_BY_SHOPPING_POINT_SQL),
+    (rep.quote_conversion_by_cost_change, rep.QUOTE_CONVERSION_BY_COST_CHANGE_SQL),
+    (rep.history_consistency_check, rep.HISTORY_CONSISTENCY_CHECK_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
