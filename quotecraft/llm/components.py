@@ -19,12 +19,12 @@ def components(links: DataFrame) -> DataFrame:
     neighbours are stored before they are joined, so adaptive execution can
     split the links of a node that has very many.
     """
-    pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("m")), JOB)
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = stored(larger.where("a != b").distinct(), JOB)
+        larger = stored(larger.where("a != b"), JOB)
         least = stored(larger.groupBy("a").agg(F.min("b").alias("m")), JOB)
         smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         pairs = stored(least.withColumnRenamed("m", "b").unionByName(smaller).distinct(), JOB)

@@ -12,8 +12,9 @@ pair is verified only if it passes under each:
 3. By another hash, checked on the pair before its sets are compared.
 
 Equal sets are joined first. Documents that share a token are compared with the
-most typical one among them, not all with each other. Only documents that this
-leaves in different components are compared further, until none are left.
+most typical one among them, not all with each other. After that, only those
+outside the component that is most frequent at the token are compared further,
+until none are left.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ JOB = "near_duplicates"
 #: First tokens by hash. Sets with a Jaccard similarity of 0.75 share fewer than LEAST_SHARED of them
 #: with a probability below 1e-11.
 FIRST_TOKENS, LEAST_SHARED = 48, 12
+#: Tokens in more documents than this are frequent.
+FREQUENT = 16
 #: Documents per shared token that the others are compared with at once in the second round; later, more.
-LEADERS = 16
+LEADERS = 64
 #: Ids that may be sent to every task, 8 bytes each; more are joined by shuffling.
 BROADCAST_IDS = 4_000_000
 
@@ -119,27 +122,30 @@ def _members(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
     found = stored(tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), JOB)
     own = tokens.join(found, "token").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("rarest"))
-    shared, frequent = F.size("rarest"), F.size(F.filter("rarest", lambda t: t["df"] > LEADERS))
+    shared, frequent = F.size("rarest"), F.size(F.filter("rarest", lambda t: t["df"] > FREQUENT))
     # The tokens found nowhere else come first in the order and can't be shared.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - shared)
     members = own.select("doc_id", "n", shared.alias("shared"), frequent.alias("frequent"), prefix.cast("int").alias("prefix"), "rarest")
     members = members.where("prefix > 0").select("doc_id", "n", "shared", "frequent", F.inline(F.slice("rarest", F.lit(1), F.col("prefix"))))
-    reach = F.when(F.col("df") > LEADERS, F.col("frequent")).otherwise(F.col("shared"))
+    reach = F.when(F.col("df") > FREQUENT, F.col("frequent")).otherwise(F.col("shared"))
     return stored(members.select("token", "doc_id", "n", reach.alias("reach")), JOB)
 
 
 def _open(members: DataFrame, percent: int) -> DataFrame:
-    """Members that may still link to one of another component at their token."""
-    at = members.groupBy("token").agg(F.min("n").alias("least_n"), F.min("component").alias("c"), F.max("component").alias("d"))
-    members = members.join(stored(at.where("c != d").select("token", "least_n"), JOB), "token")
+    """Members that may still link to one of another component at their token, with its most frequent component as ``main``."""
+    at = members.groupBy("token", "component").agg(F.count("*").alias("size"), F.min("n").alias("least_n"))
+    at = at.groupBy("token").agg(F.max(F.struct("size", "component")).alias("largest"), F.min("least_n").alias("least_n"), F.count("*").alias("components"))
+    at = at.where("components > 1").select("token", "least_n", F.col("largest.component").alias("main"))
+    members = members.join(stored(at, JOB), "token")
     return stored(members.where(_may_link(percent, F.col("reach"), F.col("n"), F.col("least_n"))).drop("least_n"), JOB)
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: each document of ``sets(doc_id, n, tokens)`` that has links, and its component."""
-    members = _open(_members(sets, percent).withColumn("component", F.col("doc_id")), percent)
+    members = _members(sets, percent).withColumn("component", F.col("doc_id"))
     typical = F.struct((1 - F.col("reach") / F.col("n")).alias("odd"), "doc_id", "component", "n", "reach")
-    leaders = stored(members.groupBy("token").agg(F.min(typical).alias("l")).select("token", "l.*").drop("odd"), JOB)
+    leaders = members.groupBy("token").agg(F.min(typical).alias("l"), F.count("*").alias("found")).where("found > 1")
+    leaders = stored(leaders.select("token", "l.*").drop("odd"), JOB)
     at_once = LEADERS
     by_size = Window.partitionBy("token").orderBy("n", "doc_id")
     links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
@@ -154,15 +160,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         if not new.isEmpty():
             links = components(links.unionByName(new)).toDF("a", "b")
         # Leaders have been compared with all others at their token and are done with it.
-        rest = members.join(leaders.select("token", "doc_id"), ["token", "doc_id"], "left_anti").drop("component")
+        rest = members.join(leaders.select("token", "doc_id"), ["token", "doc_id"], "left_anti").select("token", "doc_id", "n", "reach")
         rest = rest.join(links.toDF("doc_id", "component"), "doc_id", "left")
         members = _open(rest.withColumn("component", F.coalesce("component", "doc_id")), percent)
-        if members.isEmpty():
-            break
-        # The smallest sets next: they are what the larger ones at a token could still link to.
-        leaders = members.withColumn("nth", F.row_number().over(by_size)).where(F.col("nth") <= at_once).drop("nth")
-        at_once *= 4  # what still has to be compared is little by now, and rounds cost time
-        leaders = stored(leaders, JOB)
+        # Every pair of different components has a side outside the most frequent one, so those inside need not lead.
+        leaders = members.where("component != main").withColumn("nth", F.row_number().over(by_size))
+        leaders = stored(leaders.where(F.col("nth") <= at_once).drop("nth"), JOB)
+        at_once *= 16  # what still has to be compared is little by now, and rounds cost time
     return links
 
 
