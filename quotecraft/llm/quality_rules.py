@@ -4,9 +4,9 @@ Navigation, licence and cookie lines repeat across the pages of a host.
 Normalised lines are hashed and counted per host; lines that too many of its
 documents share are removed, and documents that they leave depleted go.
 
-Copies of one document share all their lines without being boilerplate. A line
-is therefore counted once per context, the smallest hash among the document's
-other lines, which copies and near copies have in common.
+Copies of one document share all their lines without being boilerplate. Documents
+with the same set of normalised lines therefore count as one; all others count
+each, however many lines they have in common.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ _NO_SYMBOLS = bytes(set(range(256)) - set(SYMBOLS))
 
 FACTS = (
     "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
-    " n_repeat_words long, lines array<struct<at:int,line:long,context:long,words:int>>"
-)
-LINES = pa.list_(
-    pa.struct([("at", pa.int32()), ("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32())])
+    " n_repeat_words long, line_set long, lines array<struct<at:int,line:long,words:int>>"
 )
+LINES = pa.list_(pa.struct([("at", pa.int32()), ("line", pa.int64()), ("words", pa.int32())]))
 
 
 def line_hash(line: bytes) -> int:
@@ -41,18 +39,17 @@ def line_hash(line: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(plain, digest_size=8).digest(), "little", signed=True)
 
 
-def _lines(text: bytes) -> tuple[int, list[dict]]:
-    """How many lines repeat an earlier one, and position, hash, context and words of each line with a word."""
+def _lines(text: bytes) -> tuple[int, int, list[dict]]:
+    """How many lines repeat an earlier one, a hash of the set of lines, and position, hash and words of each line with a word."""
     seen: set[bytes] = set()
     found, repeated = [], 0
     for at, line in enumerate(text.split(b"\n")):
         if n := len(line.split()):
             repeated += line in seen
             seen.add(line)
-            found.append((at, line_hash(line), n))
-    least = sorted({h for _, h, _ in found})[:2] + [0, 0]
-    other = [{"at": at, "line": h, "context": least[h == least[0]], "words": n} for at, h, n in found]
-    return repeated, other
+            found.append({"at": at, "line": line_hash(line), "words": n})
+    total = sum({x["line"] for x in found})
+    return repeated, (total + (1 << 63)) % (1 << 64) - (1 << 63), found
 
 
 def _facts(batches):
@@ -67,9 +64,10 @@ def _facts(batches):
                 "n_words": words.counts,
                 "word_chars": np.array([len(t.translate(None, _NOT_WORD_CHARS)) for t in texts], np.int64),
                 "n_symbols": np.array([len(t.translate(None, _NO_SYMBOLS)) for t in texts], np.int64),
-                "n_dup_lines": np.array([n for n, _ in lines], np.int64),
+                "n_dup_lines": np.array([n for n, _, _ in lines], np.int64),
                 "n_repeat_words": repeated_words(words).astype(np.int64),
-                "lines": pa.array([x for _, x in lines], LINES),
+                "line_set": np.array([s for _, s, _ in lines], np.int64),
+                "lines": pa.array([x for _, _, x in lines], LINES),
             }
         )
 
@@ -86,8 +84,8 @@ def judge_documents(
 
     A document fails the base rules with fewer than ``min_words`` words, or
     with more than ``max_repeated_percent`` of them in repeated runs of five words. A
-    line is frequent in more than ``max_documents`` documents of a host, copies
-    of a document counting once. A document is depleted when frequent lines
+    line is frequent in more than ``max_documents`` documents of a host; those
+    with the same set of lines count once. A document is depleted when frequent lines
     leave fewer than ``min_words`` words or less than ``min_left`` of them.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -103,9 +101,9 @@ def judge_documents(
         .mapInArrow(_facts, FACTS)
         .checkpoint()
     )
-    lines = facts.select("doc_id", "host", F.inline("lines"))
+    lines = facts.select("doc_id", "host", "line_set", F.inline("lines"))
     frequent = (
-        lines.select("host", "line", "context").distinct()
+        lines.select("host", "line", "line_set").distinct()
         .groupBy("host", "line").count()
         .where(F.col("count") > max_documents)
         .select("host", "line")
@@ -121,7 +119,7 @@ def judge_documents(
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     )
     return (
-        facts.drop("lines", "host")
+        facts.drop("lines", "line_set", "host")
         .join(removed, "doc_id", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= min_words) & (left >= min_left * F.col("n_words")))

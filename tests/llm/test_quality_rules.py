@@ -41,3 +41,11 @@ def test_lines_shared_within_a_host_are_removed_and_copies_are_not(spark):
     assert set(kept) == {r[0] for r in rows} - set(range(100, 105))
     assert all(kept[i].text == prose(i, 40) for i in range(40))
     assert all(kept[r[0]] == r for r in rows if r[0] >= 200)
+
+
+def test_pages_that_share_many_lines_count_each(spark):
+    common = [f"{prose(9000 + i, 9)} menu" for i in range(30)]
+    rows = [(i, "\n".join([*common, prose(i, 16)]), None, "a", 0, "", 0) for i in range(21)]
+    rows += [(100 + i, "\n".join([*common, prose(i, 16)]), None, "b", 0, "", 0) for i in range(20)]
+    got = {r.doc_id: r.frequent_lines for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i] == list(range(30)) and got.get(100 + i) is None for i in range(20))
