@@ -94,7 +94,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, sample_docs: int = 20_
                 likely = TEMPER * shared.value[:, triples(visible_text(page))].sum(1)
                 p = np.exp(likely - likely.max()) if n else likely
                 found.append(p / p.sum())
-                tag = DECLARED.search(page[:20_000].decode("utf-8", "replace"))
+                tag = DECLARED.search(page.decode("utf-8", "replace"))
                 declared.append(tag[1].lower() if tag else "")
             yield pa.record_batch(
                 {"page_id": batch.column("page_id"), "host": batch.column("host"), "suffix": batch.column("suffix"),

@@ -65,3 +65,10 @@ def test_page_languages(spark, no_docs):
     got = {r.page_id: r.language for r in identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()}
     assert all(got[i] == ("de" if i % 2 else "en") for i in range(40)) and got[100] == got[101] == "de" and got[102]
     assert identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), no_docs).where("language is not null").count() == 0
+
+
+def test_declared_language_is_read_after_a_long_comment(spark):
+    docs = spark.createDataFrame([("the quick fox", "en"), ("der schnelle fuchs", "de")], "text string, lang string")
+    page = f"<!-- {'x' * 30_000} -->\n<html lang='de'><p>der schnelle</p></html>"
+    pages = spark.createDataFrame([(1, "http://example.org/", page)], "page_id long, url string, html string")
+    assert [r.declared for r in identify_languages(pages, docs).collect()] == ["de"]
