@@ -16,9 +16,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotecraft.operators.features import Levels, category_indicators, learn_levels
+from quotecraft.sources.tables import literal_table
 from quotecraft.spec import DEFAULT_SPEC, QuoteSpec
 
 
@@ -44,10 +44,7 @@ class CostModel:
         """(term, coefficient) rows, the intercept first."""
         rows = [("intercept", float(self.model.intercept))]
         rows += [(t, float(c)) for t, c in zip(self.terms, self.model.coefficients.toArray())]
-        schema = T.StructType(
-            [T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())]
-        )
-        return spark.createDataFrame(rows, schema)
+        return literal_table(spark, rows, "term string, coefficient double")
 
     def predict(self, df: DataFrame, output: str = "predicted") -> DataFrame:
         """Append the fitted cost, neither rounded nor clipped."""

@@ -126,35 +126,3 @@ def state_dictionary(df: DataFrame, state: str = DEFAULT_SPEC.state, key: str =
     return counted.where(F.col(state).isNotNull()).select(
         state, "customers", (F.row_number().over(w) - 1).cast("int").alias("state_index")
     )
-
-
-def index_category(train: DataFrame, column: str, output: str | None = None, keep_unseen: bool = True):
-    """Fit a dictionary numbering ``column``'s values from 0 by falling frequency, ties by text.
-
-    With ``keep_unseen`` an unseen or null value gets the extra index k at
-    scoring time instead of failing.
-    """
-    return StringIndexer(
-        inputCol=column,
-        outputCol=output or f"{column}Index",
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep" if keep_unseen else "error",
-    ).fit(train)
-
-
-def one_hot(train: DataFrame, index_column: str, output: str | None = None, drop_last: bool = True):
-    """Fit a one-hot encoder of a class index: k - 1 slots with ``drop_last``, the last level all zeros."""
-    return OneHotEncoder(
-        inputCol=index_column, outputCol=output or f"{index_column}Vec", dropLast=drop_last, handleInvalid="error"
-    ).fit(train)
-
-
-def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
-    """Concatenate numeric and vector columns, in order, into one vector column."""
-    return VectorAssembler(inputCols=list(columns), outputCol=output).transform(df)
-
-
-def decode_labels(df: DataFrame, column: str, labels: Sequence, output: str | None = None, dtype: str = "int") -> DataFrame:
-    """Map a predicted class index back to its label (the label at that position)."""
-    arr = F.array(*[F.lit(v) for v in labels])
-    return df.withColumn(output or column, F.element_at(arr, F.col(column).cast("int") + 1).cast(dtype))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecraft.functions.columns import level_indicator
+from quotecraft.operators.sequences import BLOCK_POSITIONS, with_running_counts
 from quotecraft.spec import DEFAULT_SPEC, KEY, OPTION_LEVELS, ORDER, QuoteSpec
 
 
@@ -119,3 +120,25 @@ def last_quotes(history: DataFrame, columns: Sequence[str], key: str = KEY, orde
     return history.groupBy(key).agg(last_row(order, cols).alias("_last")).select(
         key, *[F.col(f"_last.{c}").alias(c) for c in cols]
     )
+
+
+def history_snapshots(
+    history: DataFrame,
+    spec: QuoteSpec = DEFAULT_SPEC,
+    keep: Sequence[str] = (),
+    block_positions: int = BLOCK_POSITIONS,
+) -> DataFrame:
+    """Each customer as they stood at every quote before the last, with the last quote as the label.
+
+    One row per quote but the last of a cleaned, deduplicated history, in the
+    columns of a customer table: state, position and attributes are the
+    quote's own, counts cover the quotes up to it, and options and cost are
+    those of the customer's last quote. Customers with one quote have no row.
+    ``keep`` names further columns of the quote to keep.
+    """
+    levels = {f"{o}_{v}": F.col(o) == v for o, values in spec.option_levels.items() for v in values}
+    label = [spec.order, *spec.options, spec.cost]
+    rows = with_running_counts(history, spec.key, spec.order, levels, label, "_last", block_positions)
+    return rows.where(F.col(spec.order) < F.col(f"_last.{spec.order}")).select(
+        spec.key, spec.order, spec.state, *spec.attributes, *spec.counts, *[F.col(f"_last.{c}").alias(c) for c in label[1:]], *keep
+    )

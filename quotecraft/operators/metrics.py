@@ -67,11 +67,3 @@ def majority_share(df: DataFrame, reference: DataFrame, column: str) -> float |
         return None
     row = df.agg(F.avg((F.col(column) == F.lit(top)).cast("double"))).first()
     return None if row is None else row[0]
-
-
-def stack_columns(df: DataFrame, names: Sequence[str], name_col: str, value_col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot ``names`` into (name, value) rows."""
-    return df.select(
-        *keep,
-        F.stack(F.lit(len(names)), *[x for n in names for x in (F.lit(n), F.col(n))]).alias(name_col, value_col),
-    )

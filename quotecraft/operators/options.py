@@ -22,6 +22,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,17 @@ class OptionModels:
             )
         return scored.drop("features", "stateIndex", "stateVec")
 
+    def level_probabilities(self, df: DataFrame, prefix: str = "levels_") -> DataFrame:
+        """Append ``<prefix><option>``: an array of ``struct(level, p)`` in the order of the levels."""
+        scored = self.features.transform(spread(df))
+        for o, model in self.classifiers.items():
+            order = self.levels.order[o]
+            told = model.copy().setPredictionCol("").setProbabilityCol("_p")
+            scored = told.transform(scored).withColumn("_a", vector_to_array("_p"))
+            pairs = [F.struct(F.lit(v).alias("level"), F.col("_a")[order.index(v)].alias("p")) for v in sorted(order)]
+            scored = scored.withColumn(f"{prefix}{o}", F.array(*pairs)).drop("_p", "_a")
+        return scored.drop("features", "stateIndex", "stateVec")
+
 
 def _classifier_for(kind: str, seed: int, num_trees: int):
     if kind == "tree":

@@ -1,4 +1,4 @@
-"""Relational helpers: projections, renames, merging and attaching predictions.
+"""Merging and attaching predictions.
 
 Per-target prediction tables are merged with one union and one grouped
 aggregate on the key rather than a chain of full outer joins: one shuffle
@@ -14,24 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
-def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename by position."""
-    return df.toDF(*names)
-
-
-def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows, by ``order_by`` when given (a bounded top-k)."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def merge_predictions(frames: Mapping[str, DataFrame], key: str, value: str = "prediction") -> DataFrame:
     """Put per-target prediction tables side by side, one row per key found in any table.
 

@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecraft.operators.alternatives import most_probable_combinations
 from quotecraft.operators.cost import fit_cost_model, predict_cost
 from quotecraft.operators.imputation import fit_class_imputer
 from quotecraft.operators.metrics import accuracy_report, confusion_counts
 from quotecraft.operators.options import OptionModels, fit_option_models
 from quotecraft.operators.sampling import train_valid_split
 from quotecraft.plans.common import cleaned_train_history, distinct_history, distinct_profiles
-from quotecraft.operators.history import customer_table
-from quotecraft.session import work_dir
-from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS
+from quotecraft.operators.history import customer_table, history_snapshots
+from quotecraft.session import stored, work_dir
+from quotecraft.sources.tables import literal_table
+from quotecraft.spec import DEFAULT_SPEC, KEY, OPTIONS, ORDER, RISK_PREDICTORS, RISK_TARGET
 
 SPEC = DEFAULT_SPEC
 NUM_TREES = 200
@@ -85,13 +87,17 @@ def option_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(models.predict(holdout), _pairs())
 
 
+def imputed_train_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned training history, risk class imputed."""
+    history = cleaned_train_history(spark, data_dir)
+    imputer = fit_class_imputer(distinct_history(spark, data_dir, "train", [*RISK_PREDICTORS, RISK_TARGET]))
+    return imputer.impute(history, flag=None)
+
+
 def leak_free_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training customers whose counts leave out the bought quote, risk class imputed."""
-    history = cleaned_train_history(spark, data_dir)
-    imputer = fit_class_imputer(distinct_history(spark, data_dir, "train", ["homeowner", "married_couple", "age_oldest", "group_size", "risk_factor"]))
-    imputed = imputer.impute(history, flag=None)
     path = f"{work_dir(spark, 'leak_free_customers')}/customers"
-    customer_table(imputed, SPEC, include_last=False).write.parquet(path)
+    customer_table(imputed_train_history(spark, data_dir), SPEC, include_last=False).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -157,6 +163,60 @@ def quote_with_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_table(models, test, work_dir(spark, "trained_quotation"), cost_fit_on=train)
 
 
+def quote_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three priced choices per test customer: the combinations that the trained forests find most probable."""
+    train = distinct_profiles(spark, data_dir, "train")
+    test = distinct_profiles(spark, data_dir, "test").drop(*OPTIONS, "cost")
+    return priced_alternatives(train, test, k=3, num_trees=NUM_TREES)
+
+
+def priced_alternatives(train: DataFrame, customers: DataFrame, k: int, num_trees: int) -> DataFrame:
+    """The ``k`` most probable combinations for each customer, with rank, probability and cost."""
+    models = fit_option_models(train, "forest", SPEC, num_trees=num_trees)
+    cost_model = fit_cost_model(train, SPEC, categorical=OPTIONS)
+    choices = models.level_probabilities(customers)
+    best = most_probable_combinations([F.col(f"levels_{o}") for o in OPTIONS], k)
+    # Stored, so the forests score each customer once however the rows are used.
+    ranked = stored(choices.select(*customers.columns, best.alias("best")), "alternatives")
+    rows = ranked.select("*", F.posexplode("best").alias("at", "choice")).select(
+        *customers.columns,
+        (F.col("at") + 1).alias("rank"),
+        *[F.col("choice.levels")[i].alias(o) for i, o in enumerate(OPTIONS)],
+        F.col("choice.p").alias("probability"),
+    )
+    return predict_cost(rows, cost_model, output="cost").select(KEY, "rank", *OPTIONS, "probability", "cost")
+
+
+def combination_accuracy_by_position(snapshots: DataFrame, num_trees: int = NUM_TREES) -> DataFrame:
+    """How often all seven options are predicted right, by the number of the quote.
+
+    ``snapshots`` are labelled with what was bought and hold the quote's own
+    options as ``own_<option>``. Forests are fitted on the training part of the
+    customers; ``repeat_accuracy`` is the share of quotes that already were the
+    bought combination.
+    """
+    train, holdout = train_valid_split(snapshots)
+    scored = fit_option_models(train, "forest", SPEC, num_trees=num_trees).predict(holdout)
+
+    def share(prefix: str):
+        right = F.lit(True)
+        for o in OPTIONS:
+            right = right & F.col(o).eqNullSafe(F.col(f"{prefix}{o}"))
+        return F.avg(right.cast("double"))
+
+    return scored.groupBy(ORDER).agg(
+        F.count(F.lit(1)).alias("n"), share("pred_").alias("model_accuracy"), share("own_").alias("repeat_accuracy")
+    )
+
+
+def validate_combinations_by_quotes_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the whole bought combination can be predicted, against repeating the latest quote."""
+    history = imputed_train_history(spark, data_dir)
+    own = [F.col(o).alias(f"own_{o}") for o in OPTIONS]
+    snapshots = stored(history_snapshots(history.select("*", *own), SPEC, keep=[f"own_{o}" for o in OPTIONS]), "snapshots")
+    return combination_accuracy_by_position(snapshots)
+
+
 def option_forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option, the importance of each feature in the forest fitted on all training customers.
 
@@ -164,8 +224,6 @@ def option_forest_feature_importance(spark: SparkSession, data_dir: str) -> Data
     per training state (named ``state=<value>``); each option's importances
     add up to 1. It shows what drives each option's prediction.
     """
-    from pyspark.sql import types as T
-
     train = distinct_profiles(spark, data_dir, "train")
     models = fit_option_models(train, "forest", SPEC, num_trees=NUM_TREES)
     states = models.features.stages[0].labelsArray[0]
@@ -174,12 +232,4 @@ def option_forest_feature_importance(spark: SparkSession, data_dir: str) -> Data
     for o, model in models.classifiers.items():
         imp = model.featureImportances.toArray()
         rows += [(o, i, n, float(v)) for i, (n, v) in enumerate(zip(names, imp))]
-    schema = T.StructType(
-        [
-            T.StructField("option", T.StringType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("feature", T.StringType()),
-            T.StructField("importance", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, rows, "option string, position int, feature string, importance double")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecraft.functions.columns import ordinal_code
-from quotecraft.operators.history import expand_indicators, option_counts, sum_by_key
+from quotecraft.operators.history import expand_indicators, history_snapshots, option_counts, sum_by_key
 from quotecraft.plans import sql
-from quotecraft.plans.common import cleaned_histories, customer_tables, distinct_history
+from quotecraft.plans.common import cleaned_histories, cleaned_train_history, customer_tables, distinct_history
 from quotecraft.sources.tables import read_quotes
 from quotecraft.spec import KEY, ORDER, OPTION_LEVELS
 
@@ -46,6 +46,30 @@ SELECT dataset, customer_ID, state, shopping_pt, {sql.ATTRS},
 FROM customers"""
 
 
+def build_history_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows that look like customers still shopping.
+
+    One row per training quote before the purchase: the customer as they stood
+    then, labelled with the options and cost they bought.
+    """
+    return history_snapshots(cleaned_train_history(spark, data_dir))
+
+
+_SO_FAR = "OVER (PARTITION BY customer_ID ORDER BY shopping_pt ROWS UNBOUNDED PRECEDING)"
+BUILD_HISTORY_SNAPSHOTS_SQL = f"""WITH {sql.CLEAN},
+train AS (SELECT * FROM clean WHERE dataset = 'train'),
+last AS (
+  SELECT customer_ID, max(shopping_pt) AS last_pt, {", ".join(f"arg_max({c}, shopping_pt) AS {c}" for c in (*OPTION_LEVELS, "cost"))}
+  FROM train GROUP BY customer_ID
+),
+seen AS (
+  SELECT *, {", ".join(f"count(*) FILTER (WHERE {o} = {v}) {_SO_FAR} AS {o}_{v}" for o, ls in OPTION_LEVELS.items() for v in ls)}
+  FROM train
+)
+SELECT customer_ID, shopping_pt, state, {sql.ATTRS}, {sql.COUNT_NAMES}, {", ".join(f"last.{c}" for c in (*OPTION_LEVELS, "cost"))}
+FROM seen JOIN last USING (customer_ID) WHERE shopping_pt < last_pt"""
+
+
 def aggregate_option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (dataset, customer): how many distinct quotes carried each declared option level."""
     parts = [

@@ -16,6 +16,7 @@ CASES = [
     (prep.sum_history_by_customer, prep.SUM_HISTORY_BY_CUSTOMER_SQL),
     (prep.encode_car_value, prep.ENCODE_CAR_VALUE_SQL),
     (prep.car_value_mode, prep.CAR_VALUE_MODE_SQL),
+    (prep.build_history_snapshots, prep.BUILD_HISTORY_SNAPSHOTS_SQL),
 ]
 
 
