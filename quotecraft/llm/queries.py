@@ -17,12 +17,16 @@ from quotecraft.llm import (
     decontamination,
     jaccard_join,
     language,
+    line_index,
     mixing,
     passages,
     quality_classifier,
     quality_rules,
+    resampling,
     token_counts,
+    whitening,
 )
+from quotecraft.session import scratch_dir
 from quotecraft.sources.tables import read_table
 
 
@@ -113,3 +117,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"), min_words=50, min_identity=0.75)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding, one row per component."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of each document without the lines that ten or more documents hold."""
+    docs = read_table(spark, data_dir, "documents")
+    index = line_index.LineIndex(spark, scratch_dir(spark, "line_index"), min_documents=10, min_chars=1)
+    index.add(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw of 5% of the documents of 20 words or more, in favour of those that read like the benchmark."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return resampling.resample(docs, items, percent=5, min_words=20, buckets=10_000, seed=42)
