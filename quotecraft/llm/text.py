@@ -14,7 +14,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def by_bytes(batches, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches, column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices whose texts in ``column`` hold about ``limit`` bytes.
 
     A text longer than that makes a slice of its own, so memory follows the
