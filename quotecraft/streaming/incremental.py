@@ -9,8 +9,8 @@ Records are taken in received_at order in batches. Each batch:
    quote is whichever of the stored and the new records has the highest
    shopping_pt, so a late, older record changes counts but never the latest
    combination;
-4. writes the merged rows of those customers to the table's change log and
-   marks the batch done.
+4. writes the merged rows of those customers to the keyed table and marks the
+   batch done.
 
 Every write of a batch replaces that batch's folders, and a batch is only
 skipped when its done marker exists, so a stop at any point followed by a
@@ -30,9 +30,11 @@ from quotecraft.operators.cleaning import clean_history
 from quotecraft.operators.history import customer_table
 from quotecraft.sources.tables import QUOTE_SCHEMA
 from quotecraft.spec import DEFAULT_SPEC, KEY, ORDER, QuoteSpec
-from quotecraft.streaming.changelog import BATCH, compact, read_current, write_changes
+from quotecraft.streaming.changelog import BATCH, PARTS, read_current, write_changes
 
 SPEC = DEFAULT_SPEC
+#: The distinct history is stored by hashed customer, so that a batch is compared with its own customers' buckets.
+BUCKET, HISTORY_BUCKETS = "bucket", 64
 
 
 def batch_bounds(df: DataFrame, batches: int, relative_error: float = 0.001) -> list[float]:
@@ -72,14 +74,26 @@ def next_batch(spark: SparkSession, state_dir: str) -> int:
     return 0 if last is None else int(last) + 1
 
 
+def with_bucket(records: DataFrame) -> DataFrame:
+    return records.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(HISTORY_BUCKETS)).cast("int"))
+
+
 def not_stored(spark: SparkSession, records: DataFrame, state_dir: str, before: int) -> DataFrame:
-    """The ``records`` whose customer and position no batch before ``before`` has stored."""
-    keys = T.StructType([T.StructField(KEY, T.LongType()), T.StructField(ORDER, T.IntegerType()), T.StructField(BATCH, T.LongType())])
+    """The ``records`` whose customer and position no batch before ``before`` has stored.
+
+    Only the buckets of customers among the records are read.
+    """
+    keys = T.StructType(
+        [T.StructField(KEY, T.LongType()), T.StructField(ORDER, T.IntegerType())]
+        + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+    )
+    records = with_bucket(records)
+    touched = [r[0] for r in records.select(BUCKET).distinct().collect()]
     try:
-        stored = spark.read.schema(keys).parquet(f"{state_dir}/history").where(F.col(BATCH) < before)
+        stored = spark.read.schema(keys).parquet(f"{state_dir}/history").where((F.col(BATCH) < before) & F.col(BUCKET).isin(touched))
     except AnalysisException:
-        return records
-    return records.join(stored.select(KEY, ORDER), [KEY, ORDER], "left_anti")
+        return records.drop(BUCKET)
+    return records.join(stored.select(KEY, ORDER, BUCKET), [KEY, ORDER, BUCKET], "left_anti").drop(BUCKET)
 
 
 def customer_schema(spark: SparkSession, spec: QuoteSpec = SPEC) -> T.StructType:
@@ -94,7 +108,7 @@ def apply_batch(
     batch_id: int,
     car_value_fill: int,
     spec: QuoteSpec = SPEC,
-    compact_every: int = 10,
+    parts: int = PARTS,
 ) -> bool:
     """Merge one batch into the stored table; False when the batch was already done."""
     done = f"{state_dir}/done/{BATCH}={batch_id}"
@@ -104,16 +118,14 @@ def apply_batch(
     schema = customer_schema(spark, spec)
     cleaned = clean_history(batch, car_value_fill)
     new = not_stored(spark, cleaned, state_dir, batch_id)
-    write_changes(new, history_dir, batch_id)
-    new = spark.read.schema(cleaned.schema).parquet(f"{history_dir}/{BATCH}={batch_id}")
+    with_bucket(new).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{history_dir}/{BATCH}={batch_id}")
+    new = spark.read.schema(cleaned.schema).parquet(f"{history_dir}/{BATCH}={batch_id}").select(*cleaned.columns)
     delta = customer_table(new, spec)
     touched = delta.select(KEY)
     # On a replay the batch's own earlier output is ignored: only earlier batches are merged.
-    previous = read_current(spark, table_dir, [KEY], schema, before=batch_id).join(touched, KEY, "left_semi")
+    previous = read_current(spark, table_dir, [KEY], schema, batch_id, parts).join(touched, KEY, "left_semi")
     merged = merge_customers(previous, delta, spec)
-    write_changes(merged, table_dir, batch_id)
-    if compact_every and batch_id % compact_every == compact_every - 1:
-        compact(spark, table_dir, [KEY], schema, batch_id)
+    write_changes(merged, table_dir, [KEY], schema, batch_id, parts)
     spark.createDataFrame([("done",)], "value string").write.mode("overwrite").text(done)
     return True
 
