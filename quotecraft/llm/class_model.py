@@ -1,13 +1,18 @@
-"""A class-based bigram language model, P(word | previous) = P(class | previous class) P(word | class).
-
-Words are grouped into classes by exchange clustering, which moves one element
-at a time to the class that raises the likelihood of the training text most.
-The elements are the most frequent words and, for all others, groups of words
-with the same last letters; so every word has a class, also one never seen.
-
-Word counts cover the whole vocabulary and stay distributed. The counts of the
-most frequent words go to every task; the rest are joined. Words are told
-apart by 64-bit hashes.
+"""A class-based bigram language model, P(word | previous) = P(class | class of previous) P(word | class).
+
+Words are grouped into classes by exchange clustering, which moves each word to
+the class that raises the likelihood of the training text most. It begins on a
+small scale: the most frequent words, and groups of all others by their last
+letters, change places one at a time. Then rounds over the whole vocabulary count
+the classes that each word stands next to, and every word moves to the class that
+its own neighbours suggest. A word seen a few times leans on the words that end
+like it.
+
+Word counts and classes cover the whole vocabulary and stay distributed; only
+counts between classes come together. The classes of the most frequent words go
+to every task. Other words count by their last letters where they stand before a
+word, so no text needs all of its words' classes at once, and a word that was
+never seen has a class too. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +33,9 @@ ELEMENTS = 1 + OWN + GROUPS  # element 0 is the end of a text
 CLASSES = 48
 #: Words whose counts are sent to every task: 16 bytes each.
 FREQUENT = 200_000
-#: Taken from each word's count for the unseen words of its group.
+#: Rounds over the whole vocabulary, and the occurrences that the words with the same last letters count for in them.
+ROUNDS, LEAN = 2, 3.0
+#: Taken from each word's count for the unseen words of its class.
 DISCOUNT = 0.75
 #: Counted like a word; no word has this hash but by chance.
 END_HASH = -1
@@ -166,28 +173,86 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, rounds: int =
     return cls
 
 
+def _transitions(table: np.ndarray) -> np.ndarray:
+    """log10 P(class | previous class), smoothed by how frequent each class is anywhere."""
+    anywhere = (table.sum(0) + 1) / (table.sum() + CLASSES)
+    return np.log10((table + CLASSES * anywhere) / (table.sum(1, keepdims=True) + CLASSES))
+
+
+def _neighbours(docs: DataFrame, frequent: Table, context: np.ndarray, group_context: np.ndarray) -> DataFrame:
+    """``word, near``: the classes before each word and, for frequent words, after it, with counts.
+
+    ``near`` is an array of ``struct(code, n)``; codes from ``CLASSES`` on are classes after the word.
+    """
+
+    def count(batches):
+        for batch in by_bytes(batches, "text", 1 << 21):
+            words = Words([t.lower().split() for t in texts_of(batch, "text")])
+            hashes = _word_hashes(words)
+            at = frequent.find(hashes)
+            cls = np.where(at >= 0, context[at], group_context[_groups(words)]) if len(context) else group_context[_groups(words)]
+            line, _ = _with_ends(words, cls, 0)
+            word, _ = _with_ends(words, hashes, END_HASH)
+            known, _ = _with_ends(words, at >= 0, False)
+            after = np.flatnonzero(known)  # the end of a text follows at the latest
+            # Words are numbered in the batch, so that a pair is one number.
+            distinct, number = np.unique(word, return_inverse=True)
+            pairs = np.r_[number * 2 * CLASSES + np.r_[0, line[:-1]], number[after] * 2 * CLASSES + CLASSES + line[after + 1]]
+            pairs, n = np.unique(pairs, return_counts=True)
+            yield pa.record_batch(
+                {"word": distinct[pairs // (2 * CLASSES)], "code": (pairs % (2 * CLASSES)).astype(np.int32), "n": n.astype(np.int64)}
+            )
+
+    found = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word long, code int, n long")
+    found = found.groupBy("word", "code").agg(F.sum("n").alias("n"))
+    return found.groupBy("word").agg(F.collect_list(F.struct("code", "n")).alias("near"))
+
+
+def _best_classes(table: np.ndarray, leanings: np.ndarray):
+    """Give each word the class that its neighbours make most likely, by the counts between classes so far."""
+    size = np.maximum(table.sum(0), 1)
+    before = np.log((table + 0.1) / size)  # by class before the word and class of the word
+    after = np.log((table.T + 0.1) / size)
+    worth = np.concatenate([before, after])
+    worth[:, 0] = -np.inf  # the end's own class
+
+    def choose(batches):
+        for batch in batches:
+            near = batch.column("near")
+            row = np.repeat(np.arange(batch.num_rows), near.value_lengths().to_numpy())
+            flat = near.flatten()
+            counts = np.zeros((batch.num_rows, 2 * CLASSES))
+            np.add.at(counts, (row, flat.field("code").to_numpy()), flat.field("n").to_numpy())
+            counts[:, :CLASSES] += leanings[batch.column("grp").to_numpy()]
+            cls = (counts @ np.where(np.isinf(worth), -1e9, worth)).argmax(1)
+            cls[batch.column("word").to_numpy() == END_HASH] = 0
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cls.astype(np.int32))], names=[*batch.schema.names, "cls"])
+
+    return choose
+
+
 @dataclass
 class ClassModel:
     """What every task needs to score a text, all of it of bounded size; logarithms to base 10."""
 
-    own: Table
     frequent: Table
     frequent_n: np.ndarray
-    cls: np.ndarray  # class of each element
+    cls: np.ndarray  # class of each frequent word
+    context: np.ndarray  # and its class where it stands before a word
+    group_cls: np.ndarray  # class of other words by their last letters: before a word, and if never seen
     move: np.ndarray  # log P(class | previous class)
-    emit: np.ndarray  # log P(element | class)
-    group_n: np.ndarray  # training tokens of each group
-    group_words: np.ndarray  # distinct words of each group
+    class_n: np.ndarray  # training tokens of each class
+    class_words: np.ndarray  # distinct words of each class
     total: int
     distinct: int
 
-    def seen(self, n: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """log P(word | group) of a word counted ``n`` times."""
-        return np.log10((n - DISCOUNT) / self.group_n[group])
+    def emit(self, n: np.ndarray, cls: np.ndarray) -> np.ndarray:
+        """log P(word | class) of a word counted ``n`` times."""
+        return np.log10((n - DISCOUNT) / self.class_n[cls])
 
     def unseen(self) -> np.ndarray:
-        """Per group, the log of the share left to words outside the training text."""
-        return np.log10(np.where(self.group_n > 0, DISCOUNT * self.group_words / np.maximum(self.group_n, 1), 1.0))
+        """Per class, the log of the share left to words outside the training text."""
+        return np.log10(np.where(self.class_words > 0, DISCOUNT * self.class_words / np.maximum(self.class_n, 1), 1.0))
 
     def base(self, n: np.ndarray) -> np.ndarray:
         """log of the add-one estimate without classes."""
@@ -195,33 +260,41 @@ class ClassModel:
 
 
 def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of the whole texts in ``docs(text)``, and the counts of its less frequent words."""
+    """The model of the whole texts in ``docs(text)``, and ``word, times, cls`` of its less frequent words."""
     checkpoint_root(docs.sparkSession)
     counts = count_words(docs).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(f"word != {END_HASH}").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     hashes, n, group = (top[c].to_numpy() for c in ("word", "n", "grp"))
-    own, frequent = Table(hashes[:OWN]), Table(hashes)
-    pairs = count_pairs(docs, own)
-    cls = exchange_classes(pairs)
-
-    one_hot = np.eye(CLASSES)[cls]
-    table = one_hot.T @ pairs @ one_hot
-    size = table.sum(0)
-    anywhere = (size + 1) / (size.sum() + CLASSES)
-    move = (table + CLASSES * anywhere) / (table.sum(1, keepdims=True) + CLASSES)
-    element_n = pairs.sum(0) + 0.5
-    emit = element_n / (one_hot.T @ element_n)[cls]
-
-    is_own = F.col("word").isin([int(h) for h in hashes[:OWN]])
-    sums = counts.where(~is_own & (F.col("grp") >= 0)).groupBy("grp").agg(F.sum("n"), F.count("*")).collect()
-    group_n, group_words = np.zeros(GROUPS), np.zeros(GROUPS)
-    for g, tokens, words in sums:
-        group_n[g], group_words[g] = tokens, words
-    model = ClassModel(own, frequent, n, cls, np.log10(move), np.log10(emit), group_n, group_words, total, distinct)
-    least = (int(n[-1]), int(hashes[-1])) if len(n) == FREQUENT else (0, 0)
-    rare = counts.where((F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1])))
-    return model, rare.where(f"word != {END_HASH}").select("word", "n")
+    frequent = Table(hashes)
+    pairs = count_pairs(docs, Table(hashes[:OWN]))
+    elements = exchange_classes(pairs)
+
+    one_hot = np.eye(CLASSES)[elements]
+    table, group_cls = one_hot.T @ pairs @ one_hot, elements[1 + OWN :]
+    before = (pairs.T @ one_hot)[1 + OWN :]
+    leanings = np.concatenate([LEAN * before / np.maximum(before.sum(1, keepdims=True), 1), np.zeros((1, CLASSES))])  # last: the end
+    cls = np.where(np.arange(len(hashes)) < OWN, elements[1 : 1 + OWN][np.minimum(np.arange(len(hashes)), OWN - 1)], group_cls[group])
+    for _ in range(ROUNDS):
+        context = cls
+        near = _neighbours(docs, frequent, context, group_cls).join(counts, "word")
+        kind = "word long, near array<struct<code:int,n:long>>, n long, grp int, cls int"
+        words = near.mapInArrow(_best_classes(table, leanings), kind).checkpoint()
+        moved = words.select("cls", F.inline("near")).where(F.col("code") < CLASSES).groupBy("code", "cls").agg(F.sum("n")).collect()
+        table = np.zeros((CLASSES, CLASSES))
+        for previous, own, times in moved:
+            table[previous, own] = times
+        is_frequent = (F.col("n") > int(n[-1])) | ((F.col("n") == int(n[-1])) & (F.col("word") <= int(hashes[-1]))) if len(n) else F.lit(False)
+        chosen = words.where(is_frequent & (F.col("word") != END_HASH)).select("word", "cls").toArrow()
+        cls = np.zeros(len(hashes), np.int64)
+        cls[frequent.find(chosen["word"].to_numpy())] = chosen["cls"].to_numpy()
+
+    class_n, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
+    for c, tokens, types in words.where("cls > 0").groupBy("cls").agg(F.sum("n"), F.count("*")).collect():
+        class_n[c], class_words[c] = tokens, types
+    model = ClassModel(frequent, n, cls, context, group_cls, _transitions(table), class_n, class_words, total, distinct)
+    rare = words.where(~is_frequent & (F.col("word") != END_HASH))
+    return model, rare.select("word", F.col("n").alias("times"), "cls")
 
 
 def score_texts(docs: DataFrame, model: ClassModel, rare: DataFrame) -> DataFrame:
@@ -230,60 +303,74 @@ def score_texts(docs: DataFrame, model: ClassModel, rare: DataFrame) -> DataFram
     Returns ``doc_id, n_tokens, n_known, base_score, score``. A token is a word
     or the end of a text; known ones occur in the training text. ``base_score``
     is the add-one estimate from single words, ``score`` the class model's. An
-    empty text has its end as only token. Rows that repeat an id share the
-    words that are not frequent, so ids should be unique.
+    empty text has its end as only token. Rows that repeat an id are scored each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    facts = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    kinds = (
+        "row long, doc_id long, word long, is_word boolean, previous int, grp int,"
+        " n_tokens long, n_known long, base_score double, score double"
+    )
 
     def look_up(batches):
         m = shared.value
-        unseen, end_n = m.unseen(), m.total - m.group_n.sum() - m.frequent_n[:OWN].sum()
+        end_n = m.total - m.class_n.sum()
         base_end = m.base(np.array([end_n]))[0]
         for batch in by_bytes(batches, "text", 1 << 21):
             words = Words([t.lower().split() for t in texts_of(batch, "text")])
             hashes, group, rows = _word_hashes(words), _groups(words), len(words.counts)
             at = m.frequent.find(hashes)
-            known, own = at >= 0, (at >= 0) & (at < OWN)
-            element = np.where(own, 1 + at, 1 + OWN + group)
-            n = np.where(known, m.frequent_n[at], 0) if len(m.frequent_n) else np.zeros(len(at))
-            within = np.zeros(len(at))
-            of_group = known & ~own
-            within[of_group] = m.seen(n[of_group], group[of_group])
-
-            line, doc = _with_ends(words, element, 0)
-            cls = m.cls[line]
-            steps = m.move[np.r_[0, cls[:-1]], cls] + m.emit[line]
-            add = lambda d, v=None: np.bincount(d, v, minlength=rows)
-            base = m.base(n) * known
-            ids = batch.column("doc_id").to_numpy()
+            known = at >= 0
+            n, cls, context = np.ones(len(at)), np.zeros(len(at), np.int64), m.group_cls[group]
+            n[known], cls[known], context[known] = m.frequent_n[at[known]], m.cls[at[known]], m.context[at[known]]
+
+            # The class before each token; a text begins after an end.
+            line, doc = _with_ends(words, context, 0)
+            previous = np.r_[0, line[:-1]]
+            is_end = np.zeros(len(line), bool)
+            is_end[words.first[1:] + np.arange(rows)] = True
+            within = previous[~is_end]
+            steps = np.where(known, m.move[within, cls] + m.emit(n, np.where(known, cls, 1)), 0.0)
+            ends = m.move[previous[is_end], 0]
+            add = lambda v: np.bincount(words.doc, v, minlength=rows)
+            ids, numbers = batch.column("doc_id").to_numpy(), batch.column("row").to_numpy()
             other = np.flatnonzero(~known)
+            zeros = np.zeros(len(other), np.int64)
             yield pa.record_batch(
                 {
+                    "row": np.r_[numbers, numbers[words.doc[other]]],
                     "doc_id": np.r_[ids, ids[words.doc[other]]],
-                    "word": pa.array(np.r_[np.zeros(rows, np.int64), hashes[other]], mask=np.r_[np.ones(rows, bool), np.zeros(len(other), bool)]),
-                    "grp": np.r_[np.zeros(rows, np.int32), group[other].astype(np.int32)],
-                    "n_tokens": np.r_[words.counts + 1, np.zeros(len(other), np.int64)],
-                    "n_known": np.r_[add(words.doc[known]) + (end_n > 0), np.zeros(len(other), np.int64)].astype(np.int64),
-                    "base_score": np.r_[add(words.doc, base) + base_end, np.zeros(len(other))],
-                    "score": np.r_[add(doc, steps) + add(words.doc, within), unseen[group[other]]],
+                    # A document's own row needs no word; its key only spreads the rows.
+                    "word": np.r_[mix(numbers.astype(np.uint64)).view(np.int64), hashes[other]],
+                    "is_word": np.r_[np.zeros(rows, bool), np.ones(len(other), bool)],
+                    "previous": np.r_[np.zeros(rows, np.int64), within[other]].astype(np.int32),
+                    "grp": np.r_[np.zeros(rows, np.int64), group[other]].astype(np.int32),
+                    "n_tokens": np.r_[words.counts + 1, zeros],
+                    "n_known": np.r_[add(known).astype(np.int64) + (end_n > 0), zeros].astype(np.int64),
+                    "base_score": np.r_[add(m.base(n) * known) + base_end, zeros],
+                    "score": np.r_[add(steps) + ends, zeros],
                 }
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).where("doc_id is not null")
-    found = rows.mapInArrow(
-        look_up, "doc_id long, word long, grp int, n_tokens long, n_known long, base_score double, score double"
-    ).join(rare.withColumnRenamed("n", "times"), "word", "left")
-    group_n = F.lit([float(max(x, 1)) for x in model.group_n])[F.col("grp")]
-    is_word, times = F.col("word").isNotNull(), F.coalesce("times", F.lit(0))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    found = rows.where("doc_id is not null").mapInArrow(look_up, kinds).join(rare, "word", "left")
+    seen, times = F.col("times").isNotNull() & F.col("is_word"), F.col("times")
+
+    def entry(values: np.ndarray, at):
+        return F.get(F.lit([float(v) for v in values.ravel()]), at)
+
+    never = F.get(F.lit([int(c) for c in model.group_cls]), F.col("grp"))
+    cls = F.when(seen, F.col("cls")).otherwise(never).cast("int")
+    emitted = F.when(seen, F.log10((times - DISCOUNT) / entry(np.maximum(model.class_n, 1), cls))).otherwise(entry(model.unseen(), cls))
+    score = entry(model.move, F.col("previous") * CLASSES + cls) + emitted
+    base = F.log10((F.when(seen, times).otherwise(0) + 1) / (model.total + model.distinct + 1))
     return (
         found.select(
-            "doc_id", "n_tokens",
-            (F.col("n_known") + (is_word & (times > 0)).cast("long")).alias("n_known"),
-            F.when(is_word, F.log10((times + 1) / (model.total + model.distinct + 1))).otherwise(F.col("base_score")).alias("base_score"),
-            F.when(times > 0, F.log10((times - DISCOUNT) / group_n)).otherwise(F.col("score")).alias("score"),
+            "row", "doc_id", "n_tokens",
+            (F.col("n_known") + seen.cast("long")).alias("n_known"),
+            F.when(F.col("is_word"), base).otherwise(F.col("base_score")).alias("base_score"),
+            F.when(F.col("is_word"), score).otherwise(F.col("score")).alias("score"),
         )
-        .groupBy("doc_id")
+        .groupBy("row", "doc_id")
         .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-        .select(*[x.split()[0] for x in facts.split(", ")])
+        .drop("row")
     )

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from quotecraft.llm.class_model import CLASSES, ELEMENTS, exchange_classes, fit_class_model, score_texts
+from quotecraft.llm.class_model import exchange_classes, fit_class_model, score_texts
 from quotecraft.llm.language import identify_languages
 from quotecraft.llm.quality_classifier import score_quality
 from tests.llm.conftest import prose
@@ -23,8 +23,10 @@ def test_exchange_separates_elements_that_follow_each_other():
 def test_language_model(odd_docs, odd_rows, no_docs):
     model, rare = fit_class_model(odd_docs.where("doc_id < 25"))
     assert np.allclose((10**model.move).sum(1), 1)
-    assert np.allclose([(10**model.emit)[model.cls == c].sum() for c in range(CLASSES) if (model.cls == c).any()], 1)
-    assert len(model.cls) == ELEMENTS
+    words = [(n, c) for n, c in zip(model.frequent_n, model.cls)] + [(r.times, r.cls) for r in rare.collect()]
+    for c in {c for _, c in words}:
+        own = np.array([n for n, k in words if k == c])
+        assert c > 0 and math.isclose((10 ** model.emit(own, c)).sum() + 10 ** model.unseen()[c], 1)
     got = {r.doc_id: r for r in score_texts(odd_docs.dropDuplicates(["doc_id"]), model, rare).collect()}
     seen = [w for r in odd_rows if r[0] is not None and r[0] < 25 for w in [*r[1].encode().lower().split(), b"\n"]]
     for doc_id, text, *_ in odd_rows:
@@ -37,6 +39,30 @@ def test_language_model(odd_docs, odd_rows, no_docs):
     assert all(r.base_score == 0 for r in score_texts(odd_docs, model, rare).collect())
 
 
+def test_scores_equal_the_model_applied_token_by_token(spark, odd_docs, odd_rows, monkeypatch):
+    from quotecraft.llm import class_model
+    from quotecraft.llm.text import Words
+
+    monkeypatch.setattr(class_model, "FREQUENT", 900)  # the others are joined
+    model, rare = fit_class_model(odd_docs.where("doc_id < 25"))
+    known = {h: (n, c, x) for h, n, c, x in zip(model.frequent.sorted.tolist(), *(v[model.frequent.order] for v in (model.frequent_n, model.cls, model.context)))}
+    known |= {r.word: (r.times, r.cls, None) for r in rare.collect()}
+    assert len(known) > 900
+    want = []
+    for doc_id, text, *_ in odd_rows:
+        if doc_id is not None:
+            words = Words([(text or "").encode().lower().split()])
+            score, previous = 0.0, 0
+            for h, g in zip(class_model._word_hashes(words).tolist(), class_model._groups(words)):
+                n, c, context = known.get(h, (0, model.group_cls[g], None))
+                score += model.move[previous, c] + (model.emit(n, c) if n else model.unseen()[c])
+                previous = model.group_cls[g] if context is None else context
+            want.append((doc_id, score + model.move[previous, 0]))
+    got = sorted((r.doc_id, r.score) for r in score_texts(odd_docs, model, rare).collect())
+    assert [g[0] for g in got] == [w[0] for w in sorted(want)]  # the repeated row is scored twice
+    assert np.allclose([g[1] for g in got], [w[1] for w in sorted(want)], rtol=1e-9)
+
+
 def test_classes_predict_held_out_text_better_than_single_words(spark):
     # Two made-up languages: each text keeps to one of them.
     texts = [prose(i, 150, 600).replace("w", "ab"[i % 2]) for i in range(300)]
