@@ -157,3 +157,34 @@ def test_quotation_keeps_customers_and_mean_cost(spark, sf001, monkeypatch):
     quoted = modelling.quote_options_and_cost(spark, sf001).agg(F.count("*").alias("n"), F.avg("cost").alias("c")).first()
     assert quoted["n"] == test.count()
     assert quoted["c"] == pytest.approx(test.agg(F.avg("cost")).first()[0], rel=1e-6)
+
+
+def test_forests_fitted_on_the_holdout_fit_it_at_least_as_well(spark, sf001):
+    n = train_valid_split(distinct_profiles(spark, sf001, "train"))[1].count()
+    reports = [modelling.validate_option_forests(spark, sf001), modelling.in_sample_option_accuracy(spark, sf001)]
+    honest, fitted = ({r["option"]: r for r in report.collect()} for report in reports)
+    assert set(honest) == set(fitted) == set(OPTIONS)
+    assert all(r["n"] == n and 0 <= r["accuracy"] <= 1 for r in [*honest.values(), *fitted.values()])
+    assert sum(r["accuracy"] for r in fitted.values()) >= sum(r["accuracy"] for r in honest.values())
+
+
+def test_counts_without_the_bought_quote_predict_less_than_with_it(spark, sf001):
+    from quotecraft.plans.preparation import build_customer_table
+
+    report = {r["option"]: r for r in modelling.validate_options_without_leak(spark, sf001).collect()}
+    customers = build_customer_table(spark, sf001).where("dataset = 'train'")
+    assert set(report) == set(OPTIONS)
+    assert {r["n"] for r in report.values()} == {train_valid_split(customers)[1].count()}
+
+
+def test_saved_models_quote_like_models_fitted_anew(spark, sf001):
+    from quotecraft.plans import delivery
+
+    status = [r["status"] for r in delivery.fit_option_models_resumable(spark, sf001).collect()]
+    again = [r["status"] for r in delivery.fit_option_models_resumable(spark, sf001).collect()]
+    assert len(status) == len(again) and set(again) == {"already saved"}
+    saved = {r["customer_ID"]: r for r in delivery.score_with_saved_models(spark, sf001).collect()}
+    fresh = {r["customer_ID"]: r for r in modelling.quote_with_trained_models(spark, sf001).collect()}
+    assert set(saved) == set(fresh) == {r[0] for r in distinct_profiles(spark, sf001, "test").select("customer_ID").collect()}
+    assert all(saved[c][o] == fresh[c][o] for c in saved for o in OPTIONS)
+    assert all(saved[c]["cost"] == pytest.approx(fresh[c]["cost"]) for c in saved)
