@@ -67,6 +67,17 @@ PROFILE_SCHEMA = T.StructType(
     ]
 )
 
+PURCHASE_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_ID", _L),
+        T.StructField("shopping_pt", _I),
+        *[T.StructField(o, _I) for o in "ABCDEFG"],
+        T.StructField("cost", _I),
+        T.StructField("purchased_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 OPTION_LEVELS_SCHEMA = T.StructType(
     [
         T.StructField("option", _S),
@@ -78,6 +89,7 @@ OPTION_LEVELS_SCHEMA = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "quotes_train": QUOTE_SCHEMA,
     "quotes_test": QUOTE_SCHEMA,
+    "purchases_test": PURCHASE_SCHEMA,
     "profiles_train": PROFILE_SCHEMA,
     "profiles_test": PROFILE_SCHEMA,
     "option_levels": OPTION_LEVELS_SCHEMA,
