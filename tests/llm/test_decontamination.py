@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from quotecraft.llm import decontamination
 from quotecraft.llm.decontamination import SuffixAutomaton, find_benchmark_text, remove_benchmark_text
 from tests.llm.conftest import SCHEMA, prose
 
@@ -48,10 +51,28 @@ def test_documents_against_items(spark, odd_docs, odd_rows, no_docs):
     assert find_benchmark_text(odd_docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_benchmark_text_is_cut_out_and_the_rest_stays(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20])
+def test_benchmark_text_is_cut_out_and_the_rest_stays(spark, block_bytes):
     item = "what is the sum of the first ten odd numbers, please answer"
     rows = [(1, f"Before it. {item.upper()}! And, after: more words stay here than the item holds itself.", "", "", 0, "", 0),
             (2, item, "", "", 0, "", 0), (3, "clean text\n", "", "", 0, "", 0), (4, None, "", "", 0, "", 0)]
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
-    got = {r.doc_id: r.text for r in remove_benchmark_text(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    cleaned = remove_benchmark_text(spark.createDataFrame(rows, SCHEMA), benchmark, block_bytes=block_bytes)
+    got = {r.doc_id: r.text for r in cleaned.collect()}
     assert got == {1: "Before it. ! And, after: more words stay here than the item holds itself.", 3: "clean text\n", 4: None}
+
+
+def test_blocks_that_many_documents_touch_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PART_BYTES", 500)
+    monkeypatch.setattr(decontamination, "MOST_ROWS", 2)  # nearly all runs reach the join
+    items = [(i, prose(i, 30)) for i in range(12)]
+    shared = " ".join(items[3][1].split()[5:17])
+    rows = [(i, f"{prose(100 + i, 25)} {shared} {prose(200 + i, 9)} {items[i % 12][1] if i % 3 else ''}") for i in range(60)]
+    rows += [(7, "another text of the same id"), (8, rows[8][1])]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, hits string, code string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    facts = lambda n: sorted(map(tuple, find_benchmark_text(docs, benchmark, block_bytes=n).collect()))
+    assert facts(400) == facts(1 << 20)
+    texts = lambda n: sorted(map(tuple, remove_benchmark_text(docs, benchmark, block_bytes=n).collect()))
+    assert texts(400) == texts(1 << 20)
+    assert max(r[2] for r in facts(400)) > 12
