@@ -24,8 +24,13 @@ TRIPLES = 1 << 15
 #: Letter triples overlap, so their likelihoods count for less than independent ones.
 TEMPER = 0.25
 
-HIDDEN = re.compile(rb"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-DECLARED = re.compile(r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-z]{2,3})\b")
+#: Where markup begins: a tag, a comment, or an element whose content is not shown.
+OPENING = re.compile(rb"(?i)<(?:(script|style|noscript)\b|(!--))?")
+#: What ends it.
+CLOSING = {kind: re.compile(rb"(?i)</" + kind + rb"\s*>") for kind in (b"script", b"style", b"noscript")}
+CLOSING |= {b"!--": re.compile(b"-->"), b"": re.compile(b">")}
+LANG = re.compile(r"(?i)\blang\s*=\s*(?:[\"']\s*)?([a-z]{2,3})\b")
+HTML = re.compile(r"(?i)<html\b")
 HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -38,8 +43,36 @@ def triples(text: bytes) -> np.ndarray:
 
 
 def visible_text(page: bytes) -> bytes:
-    """The text of a page without markup, scripts and comments."""
-    return html.unescape(HIDDEN.sub(b" ", page).decode("utf-8", "replace")).encode("utf-8", "replace")
+    """The text of a page without markup, scripts and comments.
+
+    An element or comment that never ends hides only its first tag. The page is
+    read once from left to right, however much of its markup is left open.
+    """
+    kept, at, look, endless = [], 0, 0, set()
+    while tag := OPENING.search(page, look):
+        look = tag.end()
+        kind = (tag[1] or tag[2] or b"").lower()
+        for k, start in ((kind, tag.end()), (b"", tag.start())):
+            end = None if k in endless else CLOSING[k].search(page, start)
+            if end:
+                kept.append(page[at : tag.start()])
+                at = look = end.end()
+                break
+            endless.add(k)
+        if b"" in endless:
+            break
+    kept.append(page[at:])
+    return html.unescape(b" ".join(kept).decode("utf-8", "replace")).encode("utf-8", "replace")
+
+
+def declared_language(page: str) -> str:
+    """The language that the html tag names, or an empty string."""
+    at = 0
+    while at >= 0 and (tag := HTML.search(page, at)):
+        at = page.find(">", tag.end())
+        if lang := LANG.search(page, tag.end(), at if at >= 0 else len(page)):
+            return lang[1].lower()
+    return ""
 
 
 def fit_letter_model(docs: DataFrame, sample_docs: int = 20_000) -> tuple[list[str], np.ndarray]:
@@ -94,8 +127,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, sample_docs: int = 20_
                 likely = TEMPER * shared.value[:, triples(visible_text(page))].sum(1)
                 p = np.exp(likely - likely.max()) if n else likely
                 found.append(p / p.sum())
-                tag = DECLARED.search(page.decode("utf-8", "replace"))
-                declared.append(tag[1].lower() if tag else "")
+                declared.append(declared_language(page.decode("utf-8", "replace")))
             yield pa.record_batch(
                 {"page_id": batch.column("page_id"), "host": batch.column("host"), "suffix": batch.column("suffix"),
                  "declared": pa.array(declared, pa.string()), "p": pa.array(found, pa.list_(pa.float64()))}
