@@ -9,7 +9,8 @@ pair is verified only if it passes under each:
    elsewhere have no partner and leave here, most of a usual collection.
 2. By rarity among the documents left. Common passages come last, so documents
    that only have such a passage in common do not meet.
-3. By another hash, checked on the pair before its sets are compared.
+3. By another hash. The first tokens of both documents of a pair are compared,
+   and full sets move only for pairs that share enough of them.
 
 Equal sets are joined first. Documents that share a token are compared with the
 most typical one among them, not all with each other. After that, only those
@@ -77,11 +78,27 @@ def _full_sets(k: int):
     def read(batches):
         for batch in by_bytes(batches, "text"):
             sets = shingle_sets(texts_of(batch, "text"), k)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": np.array([len(s) for s in sets], np.int64), "tokens": _arrays(sets)})
+            yield pa.record_batch(
+                {"doc_id": batch.column("doc_id"), "n": np.array([len(s) for s in sets], np.int64), "tokens": _arrays(sets),
+                 "other": _arrays([np.sort(mix(s ^ np.uint64(FIRST_TOKENS)))[:FIRST_TOKENS] for s in sets])}
+            )
 
     return read
 
 
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many of its first tokens a document of ``n`` tokens shares at least with one it links to."""
+    return F.least(F.lit(LEAST_SHARED), F.ceil(n * percent / 100))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose first tokens in the third order agree well enough for a link."""
+    x = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("x_n"), F.col("other").alias("x"))
+    y = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("y_n"), F.col("other").alias("y"))
+    shared = F.size(F.array_intersect("x", "y"))
+    return pairs.join(y, "b").join(x, "a").where(shared >= _least_shared(F.greatest("x_n", "y_n"), percent)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links among ``pairs(a, b)``."""
 
@@ -96,10 +113,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for i, (x, y) in enumerate(zip(values["x"][0], values["y"][0])):
                 if i == 0:
                     x, y = x[values["x"][1] :], y[values["y"][1] :]
-                other = [np.partition(mix(s ^ np.uint64(percent)), FIRST_TOKENS)[:FIRST_TOKENS] if len(s) > FIRST_TOKENS else mix(s ^ np.uint64(percent)) for s in (x, y)]
-                if len(np.intersect1d(*other, assume_unique=True)):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep))
 
     x = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
@@ -141,7 +156,7 @@ def _open(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: each document of ``sets(doc_id, n, tokens)`` that has links, and its component."""
+    """``a, b``: each document of ``sets(doc_id, n, tokens, other)`` that has links, and its component."""
     members = _members(sets, percent).withColumn("component", F.col("doc_id"))
     typical = F.struct((1 - F.col("reach") / F.col("n")).alias("odd"), "doc_id", "component", "n", "reach")
     leaders = members.groupBy("token").agg(F.min(typical).alias("l"), F.count("*").alias("found")).where("found > 1")
@@ -156,7 +171,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         )
         pairs = members.alias("m").join(leaders.alias("l"), "token").where(near)
         pairs = pairs.select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b"))
-        new = stored(_verified(pairs.distinct(), sets, percent), JOB)
+        new = stored(_verified(_alike(pairs.distinct(), sets, percent), sets, percent), JOB)
         if not new.isEmpty():
             links = components(links.unionByName(new)).toDF("a", "b")
         # Leaders have been compared with all others at their token and are done with it.
@@ -192,11 +207,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     tokens = facts.join(distinct, "doc_id").select("doc_id", "n", F.explode("first").alias("token"))
     found = stored(tokens.groupBy("token").count().where("count > 1").select("token"), JOB)
     alive = tokens.join(found, "token").groupBy("doc_id").agg(F.count("*").alias("shared"), F.max("n").alias("n"))
-    alive = alive.where(F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n") * percent / 100)))
+    alive = alive.where(F.col("shared") >= _least_shared(F.col("n"), percent))
     alive = stored(alive.select("doc_id"), JOB)
     few = alive.count() <= BROADCAST_IDS
     sets = rows.join(F.broadcast(alive) if few else alive, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(sets.mapInArrow(_full_sets(shingle_words), "doc_id long, n long, tokens array<long>"), JOB)
+    sets = stored(sets.mapInArrow(_full_sets(shingle_words), "doc_id long, n long, tokens array<long>, other array<long>"), JOB)
 
     group = _links(sets, percent).select(F.col("a").alias("least"), F.col("b").alias("group"))
     classes = copies.join(group, "least", "left").select("set1", "set2", "n", F.coalesce("group", "least").alias("group"))

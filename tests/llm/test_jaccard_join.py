@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 
 from quotecraft.llm.components import components
-from quotecraft.llm.jaccard_join import keep_one_of_each, near_duplicates
+from quotecraft.llm.jaccard_join import _alike, _full_sets, keep_one_of_each, near_duplicates
 from tests.llm.conftest import prose
 
 
@@ -38,6 +38,16 @@ def test_groups_equal_comparison_of_all_pairs(spark, odd_docs, odd_rows, no_docs
     assert kept.columns == odd_docs.columns and {3, 30, 31} & {x.doc_id for x in kept.collect()} == {3}
 
 
+def test_unlike_pairs_leave_before_their_sets_are_compared(spark):
+    base = prose(7, 400).split()
+    changed = lambda share: " ".join(w if i >= 400 * share else f"y{i}" for i, w in enumerate(base))
+    texts = [(0, " ".join(base)), (1, changed(0.05)), (2, changed(0.13)), (3, changed(0.9)), (4, prose(8, 400)), (5, "two words"), (6, "two words more")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("doc_id", "cast(text as binary) text")
+    sets = docs.mapInArrow(_full_sets(5), "doc_id long, n long, tokens array<long>, other array<long>")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 7)] + [(5, 6)], "a long, b long")
+    assert {tuple(r) for r in _alike(pairs, sets, 75).collect()} == {(0, 1), (0, 2)}
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(500, i) for i in range(100, 140)] + [(7, 7), (900, 800)]
     got = defaultdict(set)
