@@ -11,6 +11,9 @@ over the parts and then overwritten. Each part has two bases, written in turn, s
 one is whole whenever a run stops, and the changes since it are still there. A
 batch that is run again after a stop replaces what it wrote. Batches are numbered
 from 0 without gaps, and a table keeps the number of parts it began with.
+
+A table can also keep the row with the greatest values in the columns ``rank``
+instead of the newest one. Its batches then need not look at what is stored.
 """
 
 from __future__ import annotations
@@ -56,13 +59,14 @@ def read_current(
     schema: T.StructType,
     before: int | None = None,
     parts: int = PARTS,
+    rank: Sequence[str] = (),
 ) -> DataFrame:
     """The newest row per key, over the batches below ``before`` (all when None).
 
     ``before`` reaches back over the last ``parts`` batches.
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    return _newest(_rows(spark, table_dir, keys, full, before, before, parts), keys, schema).select(*schema.fieldNames())
+    return _newest(_rows(spark, table_dir, keys, full, before, before, parts), keys, schema, rank).select(*schema.fieldNames())
 
 
 def _rows(spark, table_dir, keys, full, before, base_before, parts, only: int | None = None) -> DataFrame:
@@ -79,13 +83,22 @@ def _rows(spark, table_dir, keys, full, before, base_before, parts, only: int |
     return rows if only is None else rows.where(_part(keys, parts) == only)
 
 
-def _newest(rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def _newest(rows: DataFrame, keys: Sequence[str], schema: T.StructType, rank: Sequence[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    order = F.struct(*rank) if rank else F.col(BATCH)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def write_changes(df: DataFrame, table_dir: str, keys: Sequence[str], schema: T.StructType, batch_id: int, parts: int = PARTS) -> None:
+def write_changes(
+    df: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    batch_id: int,
+    parts: int = PARTS,
+    rank: Sequence[str] = (),
+) -> None:
     """Store the rows that a batch changed, then fold one part's changes into its base."""
     spark = df.sparkSession
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
@@ -94,14 +107,14 @@ def write_changes(df: DataFrame, table_dir: str, keys: Sequence[str], schema: T.
     part = batch_id % parts
     # An earlier try of this batch may have written the same base, which is not read here.
     rows = _rows(spark, table_dir, keys, full, batch_id + 1, batch_id, parts, only=part)
-    base = _newest(rows, keys, schema).select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH))
+    base = _newest(rows, keys, schema, rank).select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH))
     base.write.mode("overwrite").parquet(f"{table_dir}/base/{part}/{batch_id // parts % 2}")
 
 
-def upsert_sink(table_dir: str, keys: Sequence[str], schema: T.StructType, parts: int = PARTS):
+def upsert_sink(table_dir: str, keys: Sequence[str], schema: T.StructType, parts: int = PARTS, rank: Sequence[str] = ()):
     """A ``foreachBatch`` function that stores each micro-batch's changed rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, table_dir, keys, schema, batch_id, parts)
+        write_changes(batch, table_dir, keys, schema, batch_id, parts, rank)
 
     return sink

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("quotes_train", "quotes_test", "profiles_train", "profiles_test", "option_levels")
+TABLES = ("quotes_train", "quotes_test", "purchases_test", "profiles_train", "profiles_test", "option_levels")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
