@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from quotecraft.operators import forests
-from quotecraft.operators.forests import best_split, fit_forest, forest_rows
+from quotecraft.operators.forests import best_split, fit_forest, fit_forests, forest_rows, forest_votes
 
 
 def _rows(spark, n=600):
@@ -40,3 +40,25 @@ def test_forest_learns_numbers_and_categories_from_all_blocks(spark, monkeypatch
     assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0] > 0.95
     importance = model.featureImportances.toArray()
     assert importance.sum() == pytest.approx(1) and importance[1] + importance[3] > 0.8
+
+
+def test_forests_grown_together_equal_those_grown_alone_and_vote_like_spark(spark):
+    df = _rows(spark).withColumn("other", F.when(F.col("a") > 0, (F.col("b") > 30).cast("double")))
+    rows = forest_rows(df, ["a", "b"], "k", 3, ["label", "other"])
+    together = fit_forests(rows, {"label": 3, "other": 2}, num_trees=20)
+    alone = fit_forest(rows, "other", 2, num_trees=20)
+    assert [t.toDebugString.split("\n", 1)[1] for t in alone.trees] == [t.toDebugString.split("\n", 1)[1] for t in together["other"].trees]
+    scored = VectorAssembler(inputCols=["a", "b", "k0", "k1", "k2"], outputCol="features").transform(df)
+    votes = forest_votes(together)
+    for label, model in together.items():
+        both = model.transform(scored.withColumn("votes", F.array(*votes[label])))
+        assert all(r["votes"] == r["rawPrediction"].toArray().tolist() for r in both.collect())
+
+
+def test_rows_drawn_several_times_count_as_often():
+    codes, times = np.array([[0, 1, 2, 3, 4, 5], [0, 1, 0, 1, 0, 1]], np.uint8), np.array([0, 3, 1, 0, 2, 1], np.uint8)
+    tests = np.full((63, 2), -1)
+    tests[0] = 0, 0
+    # Two classes: the first column has three codes, the category one. Codes above 0 go right.
+    counts = forests._tree_counts(codes, np.flatnonzero(times), times, [3, 1], 2, tests, {1: np.array([0]), 2: np.array([0, 1])}, 1)
+    assert counts.tolist() == [0, 3, 0, 0, 0, 0, 0, 0, 1, 0, 2, 1, 3, 1]
