@@ -129,3 +129,13 @@ def test_repeated_ids_and_clashing_columns(spark):
     assert (2, None) in texts and (2, "short") in texts and (4, None) in texts and not any(i == 3 for i, _ in texts)
     (cut,) = [t for i, t in texts if i == 2 and t not in (None, "short")]
     assert abs(len(cut.split()) - 80) <= 2
+
+
+def test_every_place_of_a_text_begins_a_seed():
+    from quotecraft.llm.passages import SEED_WORDS, seeds_of
+    from quotecraft.llm.text import Words
+
+    words = Words([[b"%d" % i for i in range(40)], [b"few", b"words"], [b"%d" % i for i in range(100, 110)]])
+    hashes, at = seeds_of(words)
+    assert at.tolist() == [*range(40 - SEED_WORDS + 1), *range(42, 52 - SEED_WORDS + 1)]
+    assert len(set(hashes.tolist())) == len(at)
