@@ -139,3 +139,13 @@ def test_every_place_of_a_text_begins_a_seed():
     hashes, at = seeds_of(words)
     assert at.tolist() == [*range(40 - SEED_WORDS + 1), *range(42, 52 - SEED_WORDS + 1)]
     assert len(set(hashes.tolist())) == len(at)
+
+
+def test_only_places_of_seeds_in_several_documents_are_kept(spark):
+    from quotecraft.llm import passages
+
+    texts = ["a b c d e f g", "x a b c d e f g a b c d e f g", "q r s t u v w q r s t u v w", "a b c z e f g"]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, text binary")
+    for parts in (1, 5):
+        held = passages._held(rows, passages._seeds, parts).drop("seed").collect()
+        assert sorted(map(tuple, held)) == [(0, 0, 0, 0), (1, 1, 0, 0), (1, 8, 0, 0), (3, 0, 0, 0)]
