@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -62,3 +63,27 @@ def test_rows_drawn_several_times_count_as_often():
     # Two classes: the first column has three codes, the category one. Codes above 0 go right.
     counts = forests._tree_counts(codes, np.flatnonzero(times), times, [3, 1], 2, tests, {1: np.array([0]), 2: np.array([0, 1])}, 1)
     assert counts.tolist() == [0, 3, 0, 0, 0, 0, 0, 0, 1, 0, 2, 1, 3, 1]
+
+
+def test_small_blocks_are_counted_together_and_draw_their_own_rows(monkeypatch):
+    rng, calls, counted = np.random.default_rng(5), [], forests._tree_counts
+    monkeypatch.setattr(forests, "_tree_counts", lambda *a: calls.append(1) or counted(*a))
+    codes = [np.stack([rng.integers(0, 4, n), rng.integers(0, 2, n)]).astype(np.uint16) for n in (30, 50)]
+    labels = [np.where(rng.random(c.shape[1]) < 0.2, forests.NO_CLASS, c[0] // 2).astype(np.uint8) for c in codes]
+
+    def counts(*blocks: int) -> np.ndarray:
+        columns = [[c[i].tobytes() for i in blocks] for c in (codes, labels)]
+        batch = pa.record_batch({"block": list(blocks), "codes": columns[0], "labels": columns[1], "part": [0] * len(blocks), "parts": [1] * len(blocks)})
+        read = forests._counted([4, 3], [(0, 2)], 1, 7, np.full((1, 63, 2), -1), {0: {0: np.array([0, 1])}}, 0)
+        return np.frombuffer(next(read(iter([batch]))).column(1)[0].as_py(), np.int64)
+
+    together = counts(0, 1)
+    assert len(calls) == 1
+    assert together.tolist() == (counts(0) + counts(1)).tolist()
+
+
+def test_growing_and_scoring_build_no_spark_model(spark):
+    forest = fit_forest(forest_rows(_rows(spark), ["a", "b"], "k", 3, ["label"]), "label", 3, num_trees=5)
+    forest_votes({"label": forest})
+    assert "model" not in vars(forest)
+    assert forest.getNumTrees == 5 and "model" in vars(forest)
