@@ -86,6 +86,15 @@ def test_resumable_fit_skips_saved_models(spark, sf001, tmp_path):
     assert quoted.where(F.col("cost").isNull()).count() == 0
 
 
+def test_missing_forests_are_grown_together(spark, sf001, tmp_path, monkeypatch):
+    fits, fit = [], delivery.fit_option_forests
+    monkeypatch.setattr(delivery, "fit_option_forests", lambda rows, options, *a, **k: fits.append(list(options)) or fit(rows, options, *a, **k))
+    train = distinct_profiles(spark, sf001, "train")
+    for stop_after in (3, None):
+        delivery.fit_and_save_models(spark, train, str(tmp_path / "models"), num_trees=2, stop_after=stop_after)
+    assert fits == [["A", "B"], ["C", "D", "E", "F", "G"]]
+
+
 def test_models_folder_follows_the_training_rows(spark, sf001):
     train = distinct_profiles(spark, sf001, "train")
     folder = delivery.models_folder(spark, train)
