refresh_customer_table_incremental reads its records fewer times

Symptom: each batch of a refresh read all records twice and its own new records twice more.
Evidence: 4,833,927 rows read and 4,711 CPU seconds per GB for 0.01 GB of input; the passes looked for the customers' history buckets, cut the batch by a computed arrival time, and built the batch's customers once for the merge and once to pick the stored customers.
Fix: buckets are looked up once per run and not at all while no history is stored, arrival ranges are filters on received_at that Parquet can skip by, and a batch's customers are joined with the stored ones instead of being grouped with them again.
Effect: at 1 GB of input CPU 1614 -> 1422 s, shuffle 8.84 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 2.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 5672 -> 5098 s, shuffle 58.33 -> 57.20 GB, spill 0.00 -> 0.00 GB, read 35.03 -> 17.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 1850 -> 1405 s, shuffle 8.83 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 2.92 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -44,15 +44,18 @@ def batch_bounds(df: DataFrame, batches: int, relative_error: float = 0.001) ->
 
 
 def received_batches(df: DataFrame, bounds: list[float]) -> list[DataFrame]:
-    """Cut ``df`` into consecutive received_at ranges at ``bounds``."""
-    ts = F.unix_micros("received_at")
+    """Cut ``df`` into consecutive received_at ranges at ``bounds``.
+
+    The bounds are compared as timestamps, so that files in order of arrival are read only for their own range.
+    """
+    ts = F.col("received_at")
     parts, lower = [], None
-    for b in [*bounds, None]:
+    for b in [*[F.timestamp_micros(F.lit(int(b))) for b in bounds], None]:
         cond = F.lit(True)
         if lower is not None:
-            cond = cond & (ts > F.lit(lower))
+            cond = cond & (ts > lower)
         if b is not None:
-            cond = cond & (ts <= F.lit(b))
+            cond = cond & (ts <= b)
         parts.append(df.where(cond))
         lower = b
     return parts
@@ -78,17 +81,26 @@ def with_bucket(records: DataFrame) -> DataFrame:
     return records.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(HISTORY_BUCKETS)).cast("int"))
 
 
-def not_stored(spark: SparkSession, records: DataFrame, state_dir: str, before: int) -> DataFrame:
+def touched_buckets(records: DataFrame) -> list[int]:
+    """The buckets of the customers among ``records``."""
+    return [r[0] for r in with_bucket(records).select(BUCKET).distinct().collect()]
+
+
+def not_stored(
+    spark: SparkSession, records: DataFrame, state_dir: str, before: int, buckets: list[int] | None = None
+) -> DataFrame:
     """The ``records`` whose customer and position no batch before ``before`` has stored.
 
-    Only the buckets of customers among the records are read.
+    Only ``buckets`` are read, which must hold those of the records; without them the records are read for theirs.
     """
+    if before == 0:
+        return records
     keys = T.StructType(
         [T.StructField(KEY, T.LongType()), T.StructField(ORDER, T.IntegerType())]
         + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
     )
+    touched = touched_buckets(records) if buckets is None else buckets
     records = with_bucket(records)
-    touched = [r[0] for r in records.select(BUCKET).distinct().collect()]
     try:
         stored = spark.read.schema(keys).parquet(f"{state_dir}/history").where((F.col(BATCH) < before) & F.col(BUCKET).isin(touched))
     except AnalysisException:
@@ -109,44 +121,42 @@ def apply_batch(
     car_value_fill: int,
     spec: QuoteSpec = SPEC,
     parts: int = PARTS,
+    buckets: list[int] | None = None,
 ) -> bool:
-    """Merge one batch into the stored table; False when the batch was already done."""
+    """Merge one batch into the stored table; False when the batch was already done.
+
+    ``buckets``, if known, are all that the batch's customers are in.
+    """
     done = f"{state_dir}/done/{BATCH}={batch_id}"
     if _exists(spark, done):
         return False
     history_dir, table_dir = f"{state_dir}/history", f"{state_dir}/table"
     schema = customer_schema(spark, spec)
     cleaned = clean_history(batch, car_value_fill)
-    new = not_stored(spark, cleaned, state_dir, batch_id)
+    new = not_stored(spark, cleaned, state_dir, batch_id, buckets)
     with_bucket(new).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{history_dir}/{BATCH}={batch_id}")
     new = spark.read.schema(cleaned.schema).parquet(f"{history_dir}/{BATCH}={batch_id}").select(*cleaned.columns)
-    delta = customer_table(new, spec)
-    touched = delta.select(KEY)
     # On a replay the batch's own earlier output is ignored: only earlier batches are merged.
-    previous = read_current(spark, table_dir, [KEY], schema, batch_id, parts).join(touched, KEY, "left_semi")
-    merged = merge_customers(previous, delta, spec)
+    previous = read_current(spark, table_dir, [KEY], schema, batch_id, parts)
+    merged = merge_customers(previous, customer_table(new, spec), spec)
     write_changes(merged, table_dir, [KEY], schema, batch_id, parts)
     spark.createDataFrame([("done",)], "value string").write.mode("overwrite").text(done)
     return True
 
 
 def merge_customers(previous: DataFrame, delta: DataFrame, spec: QuoteSpec = SPEC) -> DataFrame:
-    """Add counts and keep the last quote with the highest position, per customer."""
-    last_cols = [spec.state, spec.order, *spec.attributes, *spec.options, spec.cost]
-    both = previous.select(*delta.columns).unionByName(delta)
-    grouped = both.groupBy(spec.key).agg(
-        F.max_by(F.struct(*last_cols), F.col(spec.order)).alias("_last"),
-        *[F.sum(c).cast("long").alias(c) for c in spec.counts],
-    )
-    return grouped.select(
-        spec.key,
-        F.col(f"_last.{spec.state}").alias(spec.state),
-        F.col(f"_last.{spec.order}").alias(spec.order),
-        *[F.col(f"_last.{a}").alias(a) for a in spec.attributes],
-        *spec.counts,
-        *[F.col(f"_last.{o}").alias(o) for o in spec.options],
-        F.col(f"_last.{spec.cost}").alias(spec.cost),
-    )
+    """The customers of ``delta``, with their ``previous`` counts added and the last quote of the highest position.
+
+    Both tables have one row per customer. A row without a position has no last quote.
+    """
+    both = delta.alias("new").join(previous.alias("old"), spec.key, "left")
+    new_is_last = F.col(f"old.{spec.order}").isNull() | (F.col(f"new.{spec.order}") >= F.col(f"old.{spec.order}"))
+
+    def merged(column: str) -> F.Column:
+        new, old = F.col(f"new.{column}"), F.col(f"old.{column}")
+        return new + F.coalesce(old, F.lit(0)) if column in spec.counts else F.when(new_is_last, new).otherwise(old)
+
+    return both.select(spec.key, *[merged(c).alias(c) for c in delta.columns if c != spec.key])
 
 
 def refresh_customer_table(
@@ -165,8 +175,9 @@ def refresh_customer_table(
     """
     first = next_batch(spark, state_dir)
     fresh = not_stored(spark, records, state_dir, first)
-    if not fresh.isEmpty():
+    buckets = touched_buckets(fresh)
+    if buckets:
         parts = received_batches(fresh, batch_bounds(fresh, batches))
         for i, part in enumerate(parts[:stop_after], first):
-            apply_batch(spark, part, state_dir, i, car_value_fill)
+            apply_batch(spark, part, state_dir, i, car_value_fill, buckets=buckets)
     return read_current(spark, f"{state_dir}/table", [KEY], customer_schema(spark))
